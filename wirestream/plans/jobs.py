@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirestream.operators import counts, events, keywords, ranking, report
-from wirestream.schemas import BY_SOURCE_SCHEMA, BY_WINDOW_SCHEMA, KEYWORDS_SCHEMA
+from wirestream.plans import tables
+from wirestream.schemas import BY_SOURCE_SCHEMA, BY_WINDOW_SCHEMA, KEYWORDS_SCHEMA, RECORD_FIELDS
+from wirestream.session import work_root
 from wirestream.sinks.snapshots import write_csv_snapshot, write_parquet
 from wirestream.sources.lines import parse_lines
 from wirestream.sources.snapshots import read_snapshot
-from wirestream.schemas import RECORD_FIELDS
 
 RESULTS = ("by_source", "by_window", "keywords", "breaking")
 
@@ -97,3 +98,36 @@ def report_from_snapshots(spark: SparkSession, root: str, k_sources: int = 10, k
     kw = read_snapshot(spark, f"{base}/{SNAPSHOT_KEYWORDS}", KEYWORDS_SCHEMA)
     wc = read_snapshot(spark, f"{base}/{SNAPSHOT_WINDOWS}", BY_WINDOW_SCHEMA)
     return report.report_payload(by_source, kw, wc, k_sources, k_keywords)
+
+
+# --- jobs over a feed warehouse root ------------------------------------------
+
+
+def _out(spark: SparkSession, out: str | None, name: str) -> str:
+    return out if out is not None else work_root(spark, name)
+
+
+def backfill_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Backfill the four results from the feed table as Parquet; ``result, n_rows``."""
+    return backfill(spark, tables.records(spark, root), tables.stopwords(spark, root), _out(spark, out, "backfill"))
+
+
+def window_parquet_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the one-minute window counts as Parquet (replacing) and read them back."""
+    path = _out(spark, out, "by_window_parquet")
+    wc = counts.window_counts(tables.events(spark, root), "category", "1 minute")
+    write_parquet(wc, path)
+    return spark.read.parquet(path)
+
+
+def dashboard_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the three report snapshots from the feed table, then build the report from them."""
+    path = _out(spark, out, "snapshots")
+    write_snapshots(tables.records(spark, root), tables.stopwords(spark, root), path)
+    return report_from_snapshots(spark, path)
+
+
+def ingest_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Ingest the raw lines into a typed table and a quarantine table; return the typed table."""
+    paths = ingest_lines(tables.lines(spark, root), _out(spark, out, "ingest"))
+    return spark.read.parquet(paths["records"])

@@ -20,6 +20,13 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+# For streams whose state is large (an all-time keyword vocabulary): keep
+# state in RocksDB on local disk instead of executor memory. Must be set
+# before a query first starts.
+ROCKSDB_STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

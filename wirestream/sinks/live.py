@@ -1,33 +1,50 @@
 """Live tables: a streaming result published under a SQL name.
 
-Each micro-batch writes the full result as a new Parquet version
-(``<root>/v=<batch_id>``) and repoints a temporary view at it. Readers always
-see a complete version, the result never has to fit in driver memory (unlike
-the memory sink), and a replayed batch simply rewrites its own version.
+Each micro-batch writes the full result into one of two slots
+(``<root>/slot=<batch_id % 2>``) and repoints a temporary view at it. Readers
+always see a complete table, the result never has to fit in driver memory
+(unlike the memory sink), storage stays at two copies however long the
+stream runs, and a replayed batch simply rewrites its own slot. Each slot
+records the batch that wrote it, so a restarted job finds the latest one.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+VERSION_COLUMN = "__version"
 
 
 class LiveTable:
-    """A named, versioned table that a streaming query republishes every batch."""
+    """A named table that a streaming query republishes every batch."""
 
     def __init__(self, spark: SparkSession, name: str, root: str):
         self.spark = spark
         self.name = name
         self.root = root.rstrip("/")
 
-    def version_path(self, batch_id: int) -> str:
-        return f"{self.root}/v={int(batch_id):012d}"
+    def slot_path(self, batch_id: int) -> str:
+        return f"{self.root}/slot={int(batch_id) % 2}"
 
     def publish(self, df: DataFrame, batch_id: int) -> None:
-        """Write ``df`` as version ``batch_id`` and point the view ``name`` at it."""
-        path = self.version_path(batch_id)
-        df.write.mode("overwrite").parquet(path)
-        self.spark.read.parquet(path).createOrReplaceTempView(self.name)
-
-    def sql(self, query: str) -> DataFrame:
-        """Run SQL against the session that holds the view."""
-        return self.spark.sql(query)
+        """Write ``df`` as the result of ``batch_id`` and point the view ``name`` at it."""
+        path = self.slot_path(batch_id)
+        df.withColumn(VERSION_COLUMN, F.lit(int(batch_id)).cast("long")).write.mode("overwrite").parquet(path)
+        self.spark.read.parquet(path).drop(VERSION_COLUMN).createOrReplaceTempView(self.name)
+
+    def latest(self) -> DataFrame | None:
+        """The most recently published result (also after a restart), or None."""
+        try:
+            both = self.spark.read.parquet(self.root)
+        except Exception:
+            return None
+        newest = both.agg(F.max(VERSION_COLUMN).alias("v"))
+        return both.join(newest, both[VERSION_COLUMN] == newest["v"], "left_semi").drop(VERSION_COLUMN, "slot")
+
+    def register_latest(self) -> DataFrame | None:
+        """Point the view at the latest published result; returns it."""
+        df = self.latest()
+        if df is not None:
+            df.createOrReplaceTempView(self.name)
+        return df
