@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 
 import pytest
 
 from wirestream.session import build_session
 
 
+# Collected timestamps are rendered in the Python process's zone; pin it to UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(

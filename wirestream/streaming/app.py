@@ -9,6 +9,7 @@ query           mode        persisted output (under ``output_root``)
 by_source       complete    live table ``by_source_table``, ranked CSV ``by_source``
 by_window       append      Parquet ``by_window`` (a partition per batch), CSV
                             snapshot ``by_window_csv`` of every emitted window
+                            (refreshed every 10 s and when a run ends)
 keywords        complete    live table ``keywords_table``, top-k CSV ``trending_keywords``
 breaking        append      Parquet ``breaking`` (a partition per batch)
 ==============  ==========  ====================================================
@@ -35,6 +36,8 @@ from wirestream.streaming import queries as Q
 
 RESULTS = ("by_source", "by_window", "keywords", "breaking")
 
+WINDOW_ORDER = ("window_start", "category")
+
 # Refresh cadence of the live application.
 LIVE_TRIGGERS = {
     "by_source": {"processingTime": "5 seconds"},
@@ -124,7 +127,7 @@ class FeedApp:
                 self.spark,
                 self.path("by_window"),
                 snapshot_path=self.path("by_window_csv"),
-                snapshot_order=("window_start", "category"),
+                snapshot_order=WINDOW_ORDER,
             )
             windows = Q.watermarked_window_counts(ev, self.window, self.delay)
             return Q.start_query(windows, name, ck, handler, "append", trigger)
@@ -143,8 +146,14 @@ class FeedApp:
         return self.start(results, LIVE_TRIGGERS)
 
     def run_available(self, results=RESULTS) -> None:
-        """Process every file present now, then stop; failures are raised."""
+        """Process every file present now, then stop; failures are raised.
+
+        The window snapshot is refreshed once more at the end, so it holds
+        every window the run emitted.
+        """
         Q.await_all(self.start(results))
+        if "by_window" in results:
+            Q.snapshot_emitted(self.spark, self.path("by_window"), self.path("by_window_csv"), WINDOW_ORDER)
 
     # -- persisted results ------------------------------------------------------
 

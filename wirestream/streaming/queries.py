@@ -14,8 +14,10 @@ every output exactly-once.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -27,6 +29,9 @@ from wirestream.sinks.snapshots import append_batch, write_csv_snapshot
 
 AVAILABLE_NOW = {"availableNow": True}
 
+# Wall-clock seconds between rewrites of a growing snapshot.
+SNAPSHOT_INTERVAL_S = 10.0
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 
@@ -88,18 +93,36 @@ def running_table_handler(
     return handle
 
 
+def snapshot_emitted(
+    spark: SparkSession, out_path: str, snapshot_path: str, order: Sequence[str] = ()
+) -> bool:
+    """Rewrite the CSV snapshot of everything appended to ``out_path`` so far."""
+    try:
+        emitted = read_emitted(spark, out_path)
+    except AnalysisException:
+        return False
+    if order:
+        emitted = emitted.orderBy(*[F.col(c).asc_nulls_last() for c in order])
+    return write_csv_snapshot(emitted, snapshot_path)
+
+
 def emitted_rows_handler(
     spark: SparkSession,
     out_path: str,
     snapshot_path: str | None = None,
     snapshot_order: Sequence[str] = (),
     console: bool = False,
+    snapshot_interval_s: float = SNAPSHOT_INTERVAL_S,
 ) -> BatchHandler:
     """Append each batch's emitted rows to ``out_path`` (one partition per batch).
 
-    Optionally rewrites a CSV snapshot of everything emitted so far, and shows
-    the batch's rows untruncated on the console.
+    Optionally rewrites a CSV snapshot of everything emitted so far, at most
+    once per ``snapshot_interval_s`` of wall-clock time (the snapshot grows
+    with history, so it is refreshed on a cadence rather than every batch;
+    call ``snapshot_emitted`` once more when a run ends), and shows the
+    batch's rows untruncated on the console.
     """
+    last = {"at": None}
 
     def handle(df: DataFrame, batch_id: int) -> None:
         df.persist()
@@ -109,11 +132,11 @@ def emitted_rows_handler(
             append_batch(df, out_path, batch_id)
             if console:
                 df.show(df.count(), truncate=False)
-            if snapshot_path is not None:
-                emitted = spark.read.parquet(out_path).drop("batch_id")
-                if snapshot_order:
-                    emitted = emitted.orderBy(*[F.col(c).asc_nulls_last() for c in snapshot_order])
-                write_csv_snapshot(emitted, snapshot_path)
+            now = time.monotonic()
+            due = last["at"] is None or now - last["at"] >= snapshot_interval_s
+            if snapshot_path is not None and due:
+                snapshot_emitted(spark, out_path, snapshot_path, snapshot_order)
+                last["at"] = now
         finally:
             df.unpersist()
 
