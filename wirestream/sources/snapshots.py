@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 # Options shared by the CSV snapshot writer and reader: values round-trip
-# exactly (null stays null, "" stays "", surrounding spaces survive) and
-# timestamps keep microseconds and are written in UTC.
+# exactly (null is written as \N and stays null, "" stays "", surrounding
+# spaces survive) and timestamps keep microseconds and are written in UTC.
 CSV_OPTIONS = {
     "header": "true",
+    "nullValue": "\\N",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
     "ignoreLeadingWhiteSpace": "false",
