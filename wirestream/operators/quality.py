@@ -99,10 +99,12 @@ def duplicate_ids(records: DataFrame) -> DataFrame:
     """Ids delivered more than once: rows, files, distinct versions, first/last arrival.
 
     Versions are distinct combinations of the five content fields with nulls
-    equal to each other. Two aggregation levels: first per (id, version,
-    file), which collapses identical copies map-side, then per id.
+    equal to each other. Only repeated ids are carried into the wide
+    aggregation: a narrow count per id finds them first, so the headline text
+    of records sent once is never shuffled. Then two aggregation levels: per
+    (id, version, file), which collapses identical copies map-side, and per id.
     """
-    keyed = records.where(F.col("id").isNotNull())
+    keyed = records.join(repeated_ids(records), "id", "left_semi")
     per_copy = keyed.groupBy("id", F.struct(*VERSION_FIELDS).alias("version"), "file_name").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("file_time").alias("first_file_time"),

@@ -198,6 +198,43 @@ REPORT_SUMMARY_SQL = (
     " AS n_windows"
 )
 
+# Raw lines parsed strictly: a line is a record when, trimmed of white space,
+# it is exactly one JSON object. Text fields keep compact JSON for non-strings;
+# timestamps come from ISO-8601 text (UTC when zoneless) or integer epoch
+# seconds within years 1-9999.
+_ISO = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))?(Z|[+-]\d{2}:?\d{2})?$"
+_LINES = (
+    "(SELECT *, CASE WHEN obj THEN json_type(t, '$.timestamp') END AS ts_type,"
+    " CASE WHEN obj THEN t->>'$.timestamp' END AS ts_text FROM"
+    " (SELECT *, CASE WHEN t <> '' AND coalesce(json_valid(t), false) THEN json_type(t) = 'OBJECT' ELSE false END"
+    " AS obj FROM"
+    " (SELECT file_name, line_no, line, trim(line, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS t"
+    " FROM feed_lines) a) b)"
+)
+_LINE_TS = (
+    "CASE WHEN ts_type = 'VARCHAR' AND regexp_full_match(ts_text, '" + _ISO + "') THEN"
+    " CAST(timezone('UTC', try_cast(regexp_extract(ts_text, '" + _ISO + "', 1) || 'T' ||"
+    " coalesce(nullif(regexp_extract(ts_text, '" + _ISO + "', 2), ''), '00:00:00') ||"
+    " coalesce(nullif(regexp_extract(ts_text, '" + _ISO + "', 3), ''), 'Z') AS TIMESTAMPTZ)) AS TIMESTAMP)"
+    " WHEN ts_type IN ('BIGINT', 'UBIGINT') AND try_cast(ts_text AS BIGINT) BETWEEN -62135596800 AND 253402300799"
+    " THEN CAST(timezone('UTC', to_timestamp(CAST(ts_text AS BIGINT))) AS TIMESTAMP) END"
+)
+_LINE_FIELDS = (
+    "CASE WHEN obj THEN t->>'$.id' END AS id, " + _LINE_TS + " AS \"timestamp\","
+    " CASE WHEN obj THEN t->>'$.source' END AS source, CASE WHEN obj THEN t->>'$.category' END AS category,"
+    " CASE WHEN obj THEN t->>'$.headline' END AS headline, CASE WHEN obj THEN t->>'$.url' END AS url"
+)
+
+JSON_FEED_INGEST_SQL = "SELECT file_name, line_no, " + _LINE_FIELDS + " FROM " + _LINES + " l WHERE obj"
+
+JSON_RECORD_SCAN_SQL = "SELECT " + _LINE_FIELDS + " FROM " + _LINES + " l WHERE t <> ''"
+
+JSON_LINE_QUARANTINE_SQL = "SELECT file_name, line_no, line FROM " + _LINES + " l WHERE t <> '' AND NOT obj"
+
+RAW_SOURCE_COUNTS_SQL = (
+    "SELECT source, count(*) AS headline_count FROM (" + JSON_RECORD_SCAN_SQL + ") s GROUP BY source"
+)
+
 # Result name -> reference SQL.
 REFERENCE_SQL = {
     "source_counts": SOURCE_COUNTS_SQL,
@@ -228,4 +265,7 @@ REFERENCE_SQL = {
     "feed_quality_report": FEED_QUALITY_REPORT_SQL,
     "duplicate_ids": DUPLICATE_IDS_SQL,
     "report_summary": REPORT_SUMMARY_SQL,
+    "json_feed_ingest": JSON_FEED_INGEST_SQL,
+    "json_record_scan": JSON_RECORD_SCAN_SQL,
+    "json_line_quarantine": JSON_LINE_QUARANTINE_SQL,
 }

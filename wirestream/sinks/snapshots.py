@@ -10,21 +10,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirestream.sources.snapshots import CSV_OPTIONS
 
 
-def write_csv_snapshot(df: DataFrame, path: str, keep_previous_if_empty: bool = True) -> bool:
+def write_csv_snapshot(
+    df: DataFrame,
+    path: str,
+    keep_previous_if_empty: bool = True,
+    order: Sequence[Column] | None = None,
+) -> bool:
     """Replace the snapshot at ``path`` with ``df`` (one part file). Returns whether it wrote.
 
     Snapshots are small results (a ranking, a top-k, closed windows), so one
-    part file is cheap; the rows keep the order of ``df``.
+    part file is cheap. With ``order`` the rows are sorted inside that single
+    partition (no range-partitioning pass); otherwise they keep ``df``'s order.
     """
     if keep_previous_if_empty and df.isEmpty():
         return False
-    df.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    one = df.coalesce(1)
+    if order:
+        one = one.sortWithinPartitions(*order)
+    one.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return True
 
 

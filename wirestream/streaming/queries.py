@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wirestream.operators import counts, events, keywords
-from wirestream.operators.ranking import ranked, top_k
+from wirestream.operators.ranking import rank_order, top_k
 from wirestream.sinks.live import LiveTable
 from wirestream.sinks.snapshots import append_batch, write_csv_snapshot
 
@@ -81,10 +81,9 @@ def running_table_handler(
                 live.publish(df, batch_id)
             if snapshot_path is not None:
                 if snapshot_k is None:
-                    shown = ranked(df, count_col, key_cols)
+                    write_csv_snapshot(df, snapshot_path, order=rank_order(count_col, key_cols))
                 else:
-                    shown = top_k(df, snapshot_k, count_col, key_cols)
-                write_csv_snapshot(shown, snapshot_path)
+                    write_csv_snapshot(top_k(df, snapshot_k, count_col, key_cols), snapshot_path)
             if console_rows:
                 top_k(df, console_rows, count_col, key_cols).show(console_rows, truncate=False)
         finally:
@@ -101,9 +100,7 @@ def snapshot_emitted(
         emitted = read_emitted(spark, out_path)
     except AnalysisException:
         return False
-    if order:
-        emitted = emitted.orderBy(*[F.col(c).asc_nulls_last() for c in order])
-    return write_csv_snapshot(emitted, snapshot_path)
+    return write_csv_snapshot(emitted, snapshot_path, order=[F.col(c).asc_nulls_last() for c in order])
 
 
 def emitted_rows_handler(
@@ -127,8 +124,6 @@ def emitted_rows_handler(
     def handle(df: DataFrame, batch_id: int) -> None:
         df.persist()
         try:
-            if df.isEmpty():
-                return
             append_batch(df, out_path, batch_id)
             if console:
                 df.show(df.count(), truncate=False)
