@@ -235,6 +235,14 @@ RAW_SOURCE_COUNTS_SQL = (
     "SELECT source, count(*) AS headline_count FROM (" + JSON_RECORD_SCAN_SQL + ") s GROUP BY source"
 )
 
+# Row counts of the four results a batch backfill persists (no watermark).
+BACKFILL_COUNTS_SQL = (
+    "SELECT 'by_source' AS result, count(*) AS n_rows FROM (" + SOURCE_COUNTS_SQL + ") a"
+    " UNION ALL SELECT 'by_window', count(*) FROM (" + WINDOW_CATEGORY_COUNTS_SQL + ") b"
+    " UNION ALL SELECT 'keywords', count(*) FROM (" + KEYWORD_COUNTS_SQL + ") c"
+    " UNION ALL SELECT 'breaking', count(*) FROM (" + BREAKING_HEADLINES_SQL + ") d"
+)
+
 # Result name -> reference SQL.
 REFERENCE_SQL = {
     "source_counts": SOURCE_COUNTS_SQL,
