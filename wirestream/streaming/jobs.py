@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from wirestream.operators.events import with_event_time
 from wirestream.operators.keywords import keyword_counts
 from wirestream.operators.counts import source_counts
-from wirestream.operators.ranking import ranked
+from wirestream.operators.ranking import ranked, top_k
 from wirestream.schemas import RECORD_FIELDS
 from wirestream.sources.feed import read_feed
 from wirestream.streaming import queries as Q
-from wirestream.streaming.app import FeedApp
+from wirestream.streaming.app import LIVE_TRIGGERS, RESULTS, FeedApp
 from wirestream.streaming.audit import WatermarkAudit
 from wirestream.streaming.upsert import MergedCounts
 
@@ -159,7 +159,53 @@ def persisted_results(app: FeedApp) -> DataFrame:
     return app.persisted_counts()
 
 
-def processing_time_events(spark, folder, arrivals=None) -> DataFrame:
+def processing_time_events(spark, folder, arrivals=None, max_files_per_trigger=None) -> DataFrame:
     """The feed stream with event time falling back to the micro-batch's processing time."""
-    recs = read_feed(spark, folder, stream=True, arrivals=arrivals)
+    recs = read_feed(spark, folder, stream=True, max_files_per_trigger=max_files_per_trigger, arrivals=arrivals)
     return with_event_time(recs, F.current_timestamp())
+
+
+def console_view(spark, folder, out, ck, arrivals=None, rows=20, max_files_per_trigger=None) -> DataFrame:
+    """Run the source ranking and breaking feed with console output; return the last ranking shown."""
+    app = app_for(spark, folder, None, out, ck, arrivals, max_files_per_trigger, console=True)
+    app.run_available(["by_source", "breaking"])
+    return top_k(app.source_counts(), rows, "headline_count", ["source"])
+
+
+def cadence_report(spark, folder, stopwords, out, ck, arrivals=None, max_files_per_trigger=None) -> DataFrame:
+    """Run the four queries on the live refresh cadence until the folder is drained, then stop.
+
+    Returns ``query, trigger, batches, input_rows`` from the queries' progress.
+    """
+    app = app_for(spark, folder, stopwords, out, ck, arrivals, max_files_per_trigger)
+    started = app.start_live()
+    try:
+        for q in started:
+            q.processAllAvailable()
+    finally:
+        for q in started:
+            q.stop()
+    rows = []
+    for name, q in zip(RESULTS, started):
+        progress = [p for p in q.recentProgress if p["numInputRows"] > 0]
+        rows.append(
+            (name, LIVE_TRIGGERS[name]["processingTime"], len(progress), sum(p["numInputRows"] for p in progress))
+        )
+    return spark.createDataFrame(rows, "query string, trigger string, batches long, input_rows long")
+
+
+def processing_time_rows(spark, folder, out, ck, arrivals=None, max_files_per_trigger=None) -> DataFrame:
+    """Stream the feed with event time falling back to processing time; return every row persisted."""
+    ev = processing_time_events(spark, folder, arrivals, max_files_per_trigger)
+    q = (
+        ev.select("id", "timestamp", "event_time", "file_name")
+        .writeStream.queryName("processing_time_fallback")
+        .outputMode("append")
+        .format("parquet")
+        .option("path", out)
+        .option("checkpointLocation", ck)
+        .trigger(availableNow=True)
+        .start()
+    )
+    Q.await_all([q])
+    return spark.read.parquet(out)
