@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wirestream.functions.text import headline_tokens, long_enough
 from wirestream.functions.time import tumbling_window
+from wirestream.operators.ranking import top_k_per_group
 from wirestream.operators.small import drop_members
 
 
@@ -68,3 +69,29 @@ def keyword_first_seen(events: DataFrame, stopwords: DataFrame, time_col: str =
         F.max(time_col).alias("last_seen"),
         F.count(F.lit(1)).alias("freq"),
     )
+
+
+def rising_keywords(hourly: DataFrame, k: int = 10, step: str = "1 hour") -> DataFrame:
+    """Per window, the ``k`` keywords whose count rose most over the window before.
+
+    ``hourly`` holds ``window_start, word, freq`` (one row per window and
+    word). Each row is joined to the same word's count one ``step`` earlier
+    (an equi-join on word and shifted start; absent means 0). Output:
+    ``window_start, rank, word, freq, prev_freq, rise`` for rises above 0,
+    ranked by rise descending, then word.
+    """
+    prev = hourly.select(
+        (F.col("window_start") + F.expr(f"INTERVAL {step}")).alias("window_start"),
+        "word",
+        F.col("freq").alias("prev_freq"),
+    )
+    joined = hourly.select("window_start", "word", "freq").join(prev, ["window_start", "word"], "left")
+    rises = joined.select(
+        "window_start",
+        "word",
+        "freq",
+        F.coalesce("prev_freq", F.lit(0)).cast("long").alias("prev_freq"),
+        (F.col("freq") - F.coalesce("prev_freq", F.lit(0))).cast("long").alias("rise"),
+    ).where(F.col("rise") > 0)
+    top = top_k_per_group(rises, ["window_start"], k, "rise", ["word"])
+    return top.select("window_start", F.col("rank").cast("int").alias("rank"), "word", "freq", "prev_freq", "rise")

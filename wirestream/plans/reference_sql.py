@@ -235,6 +235,15 @@ RAW_SOURCE_COUNTS_SQL = (
     "SELECT source, count(*) AS headline_count FROM (" + JSON_RECORD_SCAN_SQL + ") s GROUP BY source"
 )
 
+RISING_KEYWORDS_SQL = (
+    "WITH h AS (" + HOURLY_KEYWORD_COUNTS_SQL + "), "
+    "r AS (SELECT h.window_start, h.word, h.freq, coalesce(p.freq, 0) AS prev_freq, h.freq - coalesce(p.freq, 0) AS rise"
+    " FROM h LEFT JOIN h p ON p.word = h.word AND p.window_start + INTERVAL 1 HOUR = h.window_start) "
+    "SELECT window_start, CAST(rank AS INTEGER) AS rank, word, freq, prev_freq, rise FROM (SELECT *,"
+    " row_number() OVER (PARTITION BY window_start ORDER BY rise DESC, word ASC) AS rank FROM r WHERE rise > 0) x"
+    " WHERE rank <= 10"
+)
+
 # Row counts of the four results a batch backfill persists (no watermark).
 BACKFILL_COUNTS_SQL = (
     "SELECT 'by_source' AS result, count(*) AS n_rows FROM (" + SOURCE_COUNTS_SQL + ") a"
@@ -273,6 +282,7 @@ REFERENCE_SQL = {
     "feed_quality_report": FEED_QUALITY_REPORT_SQL,
     "duplicate_ids": DUPLICATE_IDS_SQL,
     "report_summary": REPORT_SUMMARY_SQL,
+    "rising_keywords": RISING_KEYWORDS_SQL,
     "json_feed_ingest": JSON_FEED_INGEST_SQL,
     "json_record_scan": JSON_RECORD_SCAN_SQL,
     "json_line_quarantine": JSON_LINE_QUARANTINE_SQL,

@@ -175,6 +175,12 @@ def report_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def rising_keywords(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per hour, the keywords whose count rose most over the hour before."""
+    hourly = keywords.windowed_keyword_counts(tables.events(spark, root), tables.stopwords(spark, root), "1 hour")
+    return keywords.rising_keywords(hourly, k)
+
+
 # --- quality -------------------------------------------------------------------
 
 
