@@ -1,6 +1,6 @@
 """Column expressions: text, time, JSON lines and tone."""
 
-from wirestream.functions.json_lines import iso_instant, parse_line, trimmed
+from wirestream.functions.json_lines import iso_instant, trimmed, with_parsed_line
 from wirestream.functions.sentiment import default_lexicon, tone_label, tone_score
 from wirestream.functions.text import (
     BREAKING_MARKERS,
@@ -24,11 +24,11 @@ __all__ = [
     "iso_instant",
     "long_enough",
     "marker_pattern",
-    "parse_line",
     "tone_label",
     "tone_score",
     "trimmed",
     "tumbling_window",
     "utc_date",
     "utc_hh_mm",
+    "with_parsed_line",
 ]

@@ -15,14 +15,15 @@ A feed line is meant to be exactly one JSON object. The parser
   given) or from an integer of epoch seconds within years 1-9999; anything
   else is null.
 
-Strictness comes from parsing the line inside a two-element array,
-``[<line>,0]``: Spark's JSON parser stops after the first complete value, so
-trailing text either breaks the wrapper or changes its element count.
+``with_parsed_line`` adds these columns to a DataFrame of lines. Strictness
+comes from scanning the line inside a two-element array, ``[<line>,0]``:
+Spark's JSON parsers stop after the first complete value, so trailing text
+either breaks the wrapper or changes its element count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirestream.schemas import RECORD_FIELDS
@@ -48,23 +49,38 @@ def _col(c: str | Column) -> Column:
 
 
 def trimmed(line: str | Column) -> Column:
-    """The line without leading or trailing white space (``\\s``: space, tab, CR, LF...)."""
-    return F.regexp_replace(_col(line), r"^\s+|\s+$", "")
+    """The line without leading or trailing white space (space, tab, LF, VT, FF, CR)."""
+    return F.trim(_col(line), F.lit(WHITESPACE))
 
 
 def iso_instant(text: Column) -> Column:
-    """Instant of an ISO-8601 string, read as UTC when it has no zone; else null."""
-    date = F.regexp_extract(text, ISO_INSTANT, 1)
-    clock = F.regexp_extract(text, ISO_INSTANT, 2)
-    zone = F.regexp_extract(text, ISO_INSTANT, 3)
-    zone = F.regexp_replace(zone, r"^([+-]\d{2})(\d{2})$", "$1:$2")
-    normal = F.concat(
+    """Instant of an ISO-8601 string, read as UTC when it has no zone; else null.
+
+    One regex rewrite normalises a matching string to
+    ``<date>T<time or 00:00:00><zone or Z>``; anything else becomes empty and
+    casts to null.
+    """
+    return iso_from_normal(iso_normal(text))
+
+
+def iso_normal(text: Column) -> Column:
+    """``<date>T<time>|<zone>`` for a matching ISO-8601 string (parts may be empty), else null."""
+    return F.when(text.rlike(ISO_INSTANT), F.regexp_replace(text, ISO_INSTANT, "$1T$2|$3"))
+
+
+def iso_from_normal(normal: Column) -> Column:
+    """Instant of an ``iso_normal`` string: missing time is midnight, missing zone UTC."""
+    clock_zone = F.split(F.substring_index(normal, "T", -1), r"\|")
+    date = F.substring_index(normal, "T", 1)
+    clock = F.element_at(clock_zone, 1)
+    zone = F.regexp_replace(F.element_at(clock_zone, 2), r"^([+-]\d{2})(\d{2})$", "$1:$2")
+    full = F.concat(
         date,
         F.lit("T"),
         F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
         F.when(zone == "", F.lit("Z")).otherwise(zone),
     )
-    return F.when(text.rlike(ISO_INSTANT), F.try_to_timestamp(normal))
+    return F.try_to_timestamp(full)
 
 
 def epoch_seconds_instant(seconds: Column) -> Column:
@@ -73,34 +89,70 @@ def epoch_seconds_instant(seconds: Column) -> Column:
     return F.when(in_range, F.timestamp_seconds(seconds))
 
 
-def parse_line(line: str | Column) -> Column:
-    """Struct ``(blank, is_object, id, timestamp, source, category, headline, url)``.
+# Whitespace trimmed around a line: Java's \\s set (space, tab, LF, VT, FF, CR).
+WHITESPACE = " \t\n\u000b\f\r"
 
-    ``blank`` and ``is_object`` are never null. The record fields are null
-    unless ``is_object``.
+# The six fields as from_json reads them: text fields keep the compact JSON of
+# non-string values; the timestamp stays a variant so its JSON type is known.
+_FIELD_SCHEMA = (
+    "id string, timestamp variant, source string, category string, headline string, url string, "
+    "__corrupt string"
+)
+_FIELD_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": "__corrupt",
+}
+
+
+def with_parsed_line(df: DataFrame, line_col: str = "line") -> DataFrame:
+    """``df`` plus ``blank``, ``is_object`` and the six record fields parsed from ``line_col``.
+
+    Staged projections keep each expensive step to one evaluation per line:
+    trim; count the elements of ``[<line>,0]`` with a streaming JSON scan
+    (exactly two means the line is one complete JSON value) and read the
+    fields with a fixed-schema ``from_json`` (strict quoting, malformed input
+    flagged); then derive the flags and the timestamp. ``blank`` and
+    ``is_object`` are never null; the fields are null unless ``is_object``.
     """
-    text = trimmed(line)
-    is_blank = _col(line).isNull() | (text == "")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",0]")))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    first = F.element_at(items, 1)
-    is_object = F.coalesce(
-        (F.size(items) == 2) & text.startswith("{"), F.lit(False)
-    ) & ~is_blank
-
-    fields = {}
-    for name in TEXT_FIELDS:
-        fields[name] = F.try_variant_get(first, f"$.{name}", "string")
-
-    ts = F.try_variant_get(first, "$.timestamp", "variant")
-    ts_kind = F.schema_of_variant(ts)
-    ts_value = (
-        F.when(ts_kind == "STRING", iso_instant(F.try_variant_get(ts, "$", "string")))
-        .when(ts_kind == "BIGINT", epoch_seconds_instant(F.try_variant_get(ts, "$", "bigint")))
+    base = df.columns
+    text = df.withColumn("__t", F.trim(F.col(line_col), F.lit(WHITESPACE)))
+    scanned = text.select(
+        *base,
+        "__t",
+        F.json_array_length(F.concat(F.lit("["), F.col("__t"), F.lit(",0]"))).alias("__n"),
+        F.from_json("__t", _FIELD_SCHEMA, _FIELD_OPTIONS).alias("__j"),
     )
-    fields["timestamp"] = ts_value
-
-    members = [is_blank.alias("blank"), is_object.alias("is_object")]
-    for name in RECORD_FIELDS:
-        members.append(F.when(is_object, fields[name]).alias(name))
-    return F.struct(*members)
+    flags = scanned.select(
+        *base,
+        (F.col(line_col).isNull() | (F.col("__t") == "")).alias("blank"),
+        F.coalesce(
+            (F.col("__n") == 2) & F.col("__t").startswith("{") & F.col("__j.__corrupt").isNull(), F.lit(False)
+        ).alias("is_object"),
+        "__j",
+    )
+    fields = flags.select(
+        *base,
+        "blank",
+        "is_object",
+        *[F.when(F.col("is_object"), F.col(f"__j.{n}")).alias(n) for n in TEXT_FIELDS],
+        F.when(F.col("is_object"), F.col("__j.timestamp")).alias("__ts"),
+    )
+    typed = fields.select(
+        *base, "blank", "is_object", *TEXT_FIELDS,
+        F.schema_of_variant("__ts").alias("__kind"),
+        F.try_variant_get("__ts", "$", "string").alias("__ts_text"),
+        F.try_variant_get("__ts", "$", "bigint").alias("__ts_int"),
+    )
+    normal = typed.select(
+        *base, "blank", "is_object", *TEXT_FIELDS, "__kind", "__ts_int",
+        F.when(F.col("__kind") == "STRING", iso_normal(F.col("__ts_text"))).alias("__iso"),
+    )
+    stamped = normal.select(
+        *base, "blank", "is_object", *TEXT_FIELDS,
+        F.when(F.col("__kind") == "STRING", iso_from_normal(F.col("__iso")))
+        .when(F.col("__kind") == "BIGINT", epoch_seconds_instant(F.col("__ts_int")))
+        .alias("timestamp"),
+    )
+    return stamped.select(*base, "blank", "is_object", *RECORD_FIELDS)

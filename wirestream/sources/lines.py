@@ -12,14 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wirestream.functions.json_lines import parse_line
+from wirestream.functions.json_lines import with_parsed_line
 from wirestream.schemas import RECORD_FIELDS
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
     """``keep`` columns, the original line, ``blank``, ``is_object`` and the six fields."""
-    parsed = lines.select(*keep, F.col(line_col), parse_line(line_col).alias("__p"))
-    return parsed.select(*keep, line_col, "__p.*")
+    return with_parsed_line(lines.select(*keep, line_col), line_col)
 
 
 def typed_records(lines: DataFrame, line_col: str = "line", keep: Sequence[str] = ()) -> DataFrame:
