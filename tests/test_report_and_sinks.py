@@ -72,6 +72,7 @@ def test_payload_of_empty_inputs(spark):
 
 
 def test_csv_snapshot_round_trip_keeps_values(spark, scratch):
+    # Made-up outlet names for the test: null, empty, padded, quoted and accented.
     rows = [(None, 1), ("", 2), (" Wire ", 3), ("Nørvika, \"Ledger\"", 4), ("wire", 5)]
     df = spark.createDataFrame(rows, BY_SOURCE_SCHEMA)
     assert write_csv_snapshot(df, f"{scratch}/s")
@@ -131,6 +132,7 @@ def test_delay_quantiles_are_observed_delays_near_the_rank(spark, data_dir):
 
 
 def test_validation_flags_and_repeated_ids(spark):
+    # Made-up records for the test, one per kind of fault.
     t = dt.datetime(2026, 3, 2, 12, 0)
     rows = [
         ("a", t, "S", "tech", "h", "u", "f1", t),

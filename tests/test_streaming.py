@@ -17,6 +17,7 @@ from wirestream.streaming.upsert import MergedCounts
 DAY = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
 # One file per micro-batch: (category, minute:second) rows, in arrival order.
+# The records written from it are made up for the test.
 SCRIPT = [
     [("a", "00:10"), ("a", "00:59"), ("a", "01:00")],
     [("b", "03:30")],

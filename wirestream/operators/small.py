@@ -24,11 +24,16 @@ def bounded_count(df: DataFrame, bound: int) -> int:
 
 
 def distinct_values_if_small(df: DataFrame, column: str, bound: int = MAX_INLINE_VALUES) -> list | None:
-    """Distinct non-null values of one column, or None when there are more than ``bound``."""
+    """Distinct non-null values of one column, or None when there are more than ``bound``.
+
+    One job reads at most ``bound + 1`` distinct values, so the driver never
+    receives more than that.
+    """
     values = df.select(column).where(F.col(column).isNotNull()).distinct()
-    if bounded_count(values, bound) > bound:
+    rows = values.limit(bound + 1).collect()
+    if len(rows) > bound:
         return None
-    return sorted(r[0] for r in values.collect())
+    return sorted(r[0] for r in rows)
 
 
 def join_small(
