@@ -244,6 +244,31 @@ RISING_KEYWORDS_SQL = (
     " WHERE rank <= 10"
 )
 
+CATEGORY_SERIES_SQL = (
+    "WITH p AS (" + CATEGORY_PIVOT_SQL + ") "
+    "SELECT category, list(strftime(window_start, '%H:%M') ORDER BY window_start) AS labels,"
+    " list(count ORDER BY window_start) AS data FROM p GROUP BY category"
+)
+
+_TOP_SOURCES = "(" + SOURCE_COUNTS_SQL + " LIMIT 10)"
+_TOP_KEYWORDS = "(" + KEYWORD_COUNTS_SQL + " ORDER BY freq DESC, word ASC LIMIT 15)"
+
+REPORT_PAYLOAD_SQL = (
+    "WITH s AS (SELECT *, row_number() OVER (ORDER BY headline_count DESC, source ASC NULLS LAST) AS r FROM "
+    + _TOP_SOURCES
+    + " s0), k AS (SELECT *, row_number() OVER (ORDER BY freq DESC, word ASC) AS r FROM "
+    + _TOP_KEYWORDS
+    + " k0), w AS (SELECT DISTINCT window_start FROM ("
+    + WINDOW_CATEGORY_COUNTS_SQL
+    + ") c WHERE category IS NOT NULL), d AS (" + CATEGORY_SERIES_SQL + ") "
+    "SELECT 'source_labels' AS name, coalesce(to_json(list(source ORDER BY r)), '[]') AS payload FROM s "
+    "UNION ALL SELECT 'source_counts', coalesce(to_json(list(headline_count ORDER BY r)), '[]') FROM s "
+    "UNION ALL SELECT 'keyword_labels', coalesce(to_json(list(word ORDER BY r)), '[]') FROM k "
+    "UNION ALL SELECT 'keyword_counts', coalesce(to_json(list(freq ORDER BY r)), '[]') FROM k "
+    "UNION ALL SELECT 'window_labels', coalesce(to_json(list(strftime(window_start, '%H:%M') ORDER BY window_start)), '[]') FROM w "
+    "UNION ALL SELECT 'window_datasets', coalesce(to_json(list({'label': category, 'data': data} ORDER BY category)), '[]') FROM d"
+)
+
 # Row counts of the four results a batch backfill persists (no watermark).
 BACKFILL_COUNTS_SQL = (
     "SELECT 'by_source' AS result, count(*) AS n_rows FROM (" + SOURCE_COUNTS_SQL + ") a"
@@ -283,6 +308,8 @@ REFERENCE_SQL = {
     "duplicate_ids": DUPLICATE_IDS_SQL,
     "report_summary": REPORT_SUMMARY_SQL,
     "rising_keywords": RISING_KEYWORDS_SQL,
+    "category_series": CATEGORY_SERIES_SQL,
+    "report_payload": REPORT_PAYLOAD_SQL,
     "json_feed_ingest": JSON_FEED_INGEST_SQL,
     "json_record_scan": JSON_RECORD_SCAN_SQL,
     "json_line_quarantine": JSON_LINE_QUARANTINE_SQL,
