@@ -10,7 +10,9 @@ by_source       complete    live table ``by_source_table``, ranked CSV ``by_sour
 by_window       append      Parquet ``by_window`` (a partition per batch), CSV
                             snapshot ``by_window_csv`` of every emitted window
                             (refreshed every 10 s and when a run ends)
-keywords        complete    live table ``keywords_table``, top-k CSV ``trending_keywords``
+keywords        update      live view ``keywords_live`` over the query's own state (no
+                            re-emission), top-k kept from each batch's changes,
+                            CSV ``trending_keywords``
 breaking        append      Parquet ``breaking`` (a partition per batch)
 ==============  ==========  ====================================================
 
@@ -29,7 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wirestream.operators.events import with_event_time
 from wirestream.schemas import BY_SOURCE_SCHEMA, BY_WINDOW_SCHEMA, KEYWORDS_SCHEMA
-from wirestream.sinks.live import LiveTable
+from wirestream.sinks.live import LiveTable, StateTable
 from wirestream.sources.feed import read_feed
 from wirestream.sources.snapshots import read_snapshot
 from wirestream.streaming import queries as Q
@@ -80,7 +82,8 @@ class FeedApp:
         self.fallback = fallback
         self.prefix = name_prefix
         self.source_table = LiveTable(spark, f"{name_prefix}by_source_live", f"{self.out}/by_source_table")
-        self.keyword_table = LiveTable(spark, f"{name_prefix}keywords_live", f"{self.out}/keywords_table")
+        self.trending_table = LiveTable(spark, f"{name_prefix}trending_live", f"{self.out}/trending_table")
+        self.keyword_table = StateTable(spark, f"{name_prefix}keywords_live", f"{self.ck}/keywords", {"count": "freq"})
 
     # -- inputs ---------------------------------------------------------------
 
@@ -114,14 +117,15 @@ class FeedApp:
             )
             return Q.start_query(Q.running_source_counts(ev), name, ck, handler, "complete", trigger)
         if which == "keywords":
-            handler = Q.running_table_handler(
+            handler = Q.rising_top_k_handler(
                 "freq",
                 ["word"],
-                live=self.keyword_table,
+                self.trending_k,
+                self.trending_table,
                 snapshot_path=self.path("trending_keywords"),
-                snapshot_k=self.trending_k,
+                state=self.keyword_table,
             )
-            return Q.start_query(Q.running_keyword_counts(ev, self.stopwords), name, ck, handler, "complete", trigger)
+            return Q.start_query(Q.running_keyword_counts(ev, self.stopwords), name, ck, handler, "update", trigger)
         if which == "by_window":
             handler = Q.emitted_rows_handler(
                 self.spark,
@@ -152,6 +156,8 @@ class FeedApp:
         every window the run emitted.
         """
         Q.await_all(self.start(results))
+        if "keywords" in results:
+            self.keyword_table.register()
         if "by_window" in results:
             Q.snapshot_emitted(self.spark, self.path("by_window"), self.path("by_window_csv"), WINDOW_ORDER)
 
@@ -165,8 +171,11 @@ class FeedApp:
         return read_snapshot(self.spark, self.path("trending_keywords"), KEYWORDS_SCHEMA)
 
     def keyword_counts(self) -> DataFrame:
-        latest = self.keyword_table.latest()
-        return latest if latest is not None else self.spark.createDataFrame([], KEYWORDS_SCHEMA)
+        """All-time keyword counts, read from the keyword query's state."""
+        try:
+            return self.keyword_table.read().select("word", "freq")
+        except Exception:
+            return self.spark.createDataFrame([], KEYWORDS_SCHEMA)
 
     def window_counts(self) -> DataFrame:
         try:

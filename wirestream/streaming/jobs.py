@@ -60,7 +60,7 @@ def trending_from_live_table(spark, folder, stopwords, out, ck, arrivals=None, k
     """Run keyword counts, then read the top ``k`` from the live table with SQL."""
     app = app_for(spark, folder, stopwords, out, ck, arrivals, max_files_per_trigger)
     app.run_available(["keywords"])
-    app.keyword_table.register_latest()
+    app.keyword_table.register()
     return spark.sql(TRENDING_FROM_LIVE_TABLE_SQL.format(table=app.keyword_table.name, k=int(k)))
 
 

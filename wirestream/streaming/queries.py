@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wirestream.operators import counts, events, keywords
 from wirestream.operators.ranking import rank_order, top_k
-from wirestream.sinks.live import LiveTable
+from wirestream.sinks.live import LiveTable, StateTable
 from wirestream.sinks.snapshots import append_batch, write_csv_snapshot
 
 AVAILABLE_NOW = {"availableNow": True}
@@ -92,6 +92,44 @@ def running_table_handler(
     return handle
 
 
+def rising_top_k_handler(
+    count_col: str,
+    key_cols: Sequence[str],
+    k: int,
+    top: LiveTable,
+    snapshot_path: str | None = None,
+    state: StateTable | None = None,
+) -> BatchHandler:
+    """Keep the top ``k`` of an update-mode running count from each batch's changes.
+
+    Running counts only grow, so a key that did not change in a batch cannot
+    overtake the previous top ``k``: the new top ``k`` is the top ``k`` of the
+    previous one merged with the batch's updated totals. Work per batch is
+    proportional to the batch, not to the whole table. Updates carry totals,
+    so merging with ``max`` makes a replayed batch harmless. Optionally
+    repoints a live view at the aggregation's latest committed state.
+    """
+
+    def handle(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        try:
+            changed = df.select(*key_cols, count_col)
+            previous = top.latest()
+            if previous is not None:
+                changed = changed.unionByName(previous.select(*key_cols, count_col))
+            merged = changed.groupBy(*key_cols).agg(F.max(count_col).alias(count_col))
+            best = top_k(merged, k, count_col, key_cols)
+            top.publish(best, batch_id)
+            if snapshot_path is not None:
+                write_csv_snapshot(top.latest(), snapshot_path, order=rank_order(count_col, key_cols))
+            if state is not None:
+                state.register()
+        finally:
+            df.unpersist()
+
+    return handle
+
+
 def snapshot_emitted(
     spark: SparkSession, out_path: str, snapshot_path: str, order: Sequence[str] = ()
 ) -> bool:
