@@ -120,3 +120,24 @@ def test_merged_keyword_table_equals_batch_counts(spark, scratch, stopwords):
     write_feed(f"{scratch}/feed", SCRIPT)
     got = merged_keyword_table(spark, f"{scratch}/feed", stopwords, f"{scratch}/t", f"{scratch}/ck", max_files_per_trigger=2)
     assert sorted(tuple(r) for r in got.collect()) == [("breaking", 5), ("plain", 3)]
+
+
+def test_audit_watermark_equals_sparks_own(spark, scratch, stopwords):
+    write_feed(f"{scratch}/feed", SCRIPT)
+    app = FeedApp(spark, f"{scratch}/feed", stopwords, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
+    (query,) = app.start(["by_window"])
+    query.awaitTermination()
+    reported = {}
+    for p in query.recentProgress:
+        if p["numInputRows"] > 0:
+            mark = p["eventTime"].get("watermark")
+            reported[p["batchId"]] = mark
+    audit = watermark_audit(spark, f"{scratch}/feed", f"{scratch}/audit", f"{scratch}/ack")
+    ours = {r["batch_id"]: r["watermark"] for r in audit.progress().collect()}
+    assert sorted(reported) == sorted(ours)
+    for batch, mark in reported.items():
+        spark_mark = dt.datetime.fromisoformat(mark.replace("Z", "+00:00")).replace(tzinfo=None)
+        if ours[batch] is None:
+            assert spark_mark == dt.datetime(1970, 1, 1)
+        else:
+            assert ours[batch] == spark_mark
