@@ -8,6 +8,8 @@ Timestamps are compared as UTC wall-clock values.
 
 from __future__ import annotations
 
+from wirestream.functions.sentiment import NEGATIVE_WORDS, POSITIVE_WORDS
+
 
 def _ascii_nocase(word: str) -> str:
     """Regex matching ``word`` with ASCII letters in either case and nothing else."""
@@ -269,6 +271,25 @@ REPORT_PAYLOAD_SQL = (
     "UNION ALL SELECT 'window_datasets', coalesce(to_json(list({'label': category, 'data': data} ORDER BY category)), '[]') FROM d"
 )
 
+def _word_list(words) -> str:
+    return ", ".join("'" + w + "'" for w in words)
+
+
+# Tone score: +1 per positive lexicon word, -1 per negative one, over the tokens.
+HEADLINE_SENTIMENT_FILTER_SQL = (
+    "SELECT id, source, category, headline, CAST(coalesce(list_sum(list_transform(regexp_extract_all("
+    + _LOWER
+    + ", '[a-z]+'), lambda w: CASE WHEN w IN ("
+    + _word_list(POSITIVE_WORDS)
+    + ") THEN 1 WHEN w IN ("
+    + _word_list(NEGATIVE_WORDS)
+    + ") THEN -1 ELSE 0 END)), 0) AS INTEGER) AS tone_score FROM feed_records"
+)
+HEADLINE_SENTIMENT_FILTER_SQL = (
+    "SELECT *, CASE WHEN tone_score > 0 THEN 'positive' WHEN tone_score < 0 THEN 'negative' ELSE 'neutral' END"
+    " AS tone FROM (" + HEADLINE_SENTIMENT_FILTER_SQL + ") t"
+)
+
 # Row counts of the four results a batch backfill persists (no watermark).
 BACKFILL_COUNTS_SQL = (
     "SELECT 'by_source' AS result, count(*) AS n_rows FROM (" + SOURCE_COUNTS_SQL + ") a"
@@ -309,6 +330,7 @@ REFERENCE_SQL = {
     "report_summary": REPORT_SUMMARY_SQL,
     "rising_keywords": RISING_KEYWORDS_SQL,
     "category_series": CATEGORY_SERIES_SQL,
+    "headline_sentiment_filter": HEADLINE_SENTIMENT_FILTER_SQL,
     "report_payload": REPORT_PAYLOAD_SQL,
     "json_feed_ingest": JSON_FEED_INGEST_SQL,
     "json_record_scan": JSON_RECORD_SCAN_SQL,

@@ -17,6 +17,7 @@ from wirestream.operators.keywords import keyword_counts
 from wirestream.operators.counts import source_counts
 from wirestream.operators.ranking import ranked, top_k
 from wirestream.schemas import RECORD_FIELDS
+from wirestream.sinks.live import LiveTable
 from wirestream.sources.feed import read_feed
 from wirestream.streaming import queries as Q
 from wirestream.streaming.app import LIVE_TRIGGERS, RESULTS, FeedApp
@@ -146,12 +147,11 @@ def scanned_records(spark, folder, out, ck, max_files_per_trigger=None) -> DataF
 def raw_source_counts(spark, folder, out, ck, max_files_per_trigger=None) -> DataFrame:
     """Running source counts over raw files; unparseable lines count under a null source."""
     recs = read_feed(spark, folder, stream=True, max_files_per_trigger=max_files_per_trigger, permissive=True)
-    app = app_for(spark, folder, None, out, ck)
-    handler = Q.running_table_handler("headline_count", ["source"], live=app.source_table)
+    table = LiveTable(spark, "raw_source_counts_live", f"{out.rstrip('/')}/by_source_table")
+    handler = Q.running_table_handler("headline_count", ["source"], live=table)
     q = Q.start_query(source_counts(recs), "raw_source_counts", f"{ck}/by_source", handler, "complete")
     Q.await_all([q])
-    latest = app.source_table.latest()
-    return ranked(latest, "headline_count", ["source"])
+    return ranked(table.latest(), "headline_count", ["source"])
 
 
 def persisted_results(app: FeedApp) -> DataFrame:

@@ -160,7 +160,8 @@ def emitted_rows_handler(
     last = {"at": None}
 
     def handle(df: DataFrame, batch_id: int) -> None:
-        df.persist()
+        if console:
+            df.persist()
         try:
             append_batch(df, out_path, batch_id)
             if console:
