@@ -6,7 +6,8 @@ by side, one checkpointed query per result:
 ==============  ==========  ====================================================
 query           mode        persisted output (under ``output_root``)
 ==============  ==========  ====================================================
-by_source       complete    live table ``by_source_table``, ranked CSV ``by_source``
+by_source       complete    live view ``by_source_live`` (two-slot Parquet), ranked CSV
+                            ``by_source``
 by_window       append      Parquet ``by_window`` (a partition per batch), CSV
                             snapshot ``by_window_csv`` of every emitted window
                             (refreshed every 10 s and when a run ends)

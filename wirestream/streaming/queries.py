@@ -1,8 +1,10 @@
 """Structured Streaming queries over the feed and their micro-batch sinks.
 
-- Running tables (source counts, keyword counts) are complete-mode
-  aggregations whose state lives in the checkpointed state store and never
-  expires; each batch republishes the whole table.
+- Running tables keep all-time counts in the checkpointed state store, where
+  they never expire. Source counts run in complete mode (each batch
+  republishes the whole, small ranking); keyword counts run in update mode
+  (each batch emits only the words it changed; the top k is kept from those
+  changes and the full table is read from the state).
 - Window counts are append-mode aggregations under an event-time watermark;
   each window is emitted once, when the watermark passes its end.
 - The breaking feed is a stateless append-mode filter.
