@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from wirestream.sinks.live import LiveTable
 from wirestream.streaming.app import FeedApp
 from wirestream.streaming.audit import WatermarkAudit
 from wirestream.streaming.jobs import merged_keyword_table, watermark_audit
@@ -141,3 +142,16 @@ def test_audit_watermark_equals_sparks_own(spark, scratch, stopwords):
             assert spark_mark == dt.datetime(1970, 1, 1)
         else:
             assert ours[batch] == spark_mark
+
+
+def test_live_table_alternates_slots_and_reopens(spark, scratch):
+    table = LiveTable(spark, "counts_live_test", f"{scratch}/live")
+    table.publish(spark.createDataFrame([("a", 1)], "k string, n long"), 0)
+    for batch in (1, 2, 5):
+        current = table.latest()
+        table.publish(current.select("k", (F.col("n") + 1).alias("n")), batch)
+    assert [tuple(r) for r in spark.sql("SELECT k, n FROM counts_live_test").collect()] == [("a", 4)]
+    reopened = LiveTable(spark, "counts_live_test", f"{scratch}/live")
+    assert [tuple(r) for r in reopened.latest().collect()] == [("a", 4)]
+    reopened.publish(reopened.latest().select("k", (F.col("n") * 10).alias("n")), 6)
+    assert [tuple(r) for r in reopened.latest().collect()] == [("a", 40)]
