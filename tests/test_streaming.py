@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from wirestream.sinks.live import LiveTable
 from wirestream.streaming.app import FeedApp
-from wirestream.streaming.audit import WatermarkAudit
 from wirestream.streaming.jobs import merged_keyword_table, watermark_audit
 from wirestream.streaming.upsert import MergedCounts
 
