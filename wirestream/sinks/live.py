@@ -91,6 +91,10 @@ class StateTable:
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The state after ``batch_id`` (default: the latest committed batch)."""
+        # Loading state needs the session's state-store coordinator, which the
+        # streaming query manager starts; a session that has not run a query
+        # yet starts it here.
+        self.spark.streams.active
         reader = self.spark.read.format("statestore")
         if batch_id is not None:
             reader = reader.option("batchId", int(batch_id))
