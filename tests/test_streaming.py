@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from wirestream.plans.jobs import report_from_snapshots
 from wirestream.sinks.live import LiveTable
 from wirestream.streaming.app import FeedApp
 from wirestream.streaming.jobs import merged_keyword_table, watermark_audit
@@ -154,3 +155,13 @@ def test_live_table_alternates_slots_and_reopens(spark, scratch):
     assert [tuple(r) for r in reopened.latest().collect()] == [("a", 4)]
     reopened.publish(reopened.latest().select("k", (F.col("n") * 10).alias("n")), 6)
     assert [tuple(r) for r in reopened.latest().collect()] == [("a", 40)]
+
+
+def test_report_reads_the_applications_snapshots(spark, scratch, stopwords):
+    write_feed(f"{scratch}/feed", SCRIPT)
+    app = FeedApp(spark, f"{scratch}/feed", stopwords, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
+    app.run_available()
+    got = {r["name"]: r["payload"] for r in report_from_snapshots(spark, f"{scratch}/out").collect()}
+    assert got["window_labels"] == '["00:00","00:01","00:03"]'
+    assert got["window_datasets"] == '[{"label":"a","data":[3,2,0]},{"label":"b","data":[0,0,1]}]'
+    assert got["source_labels"] == '["Wire"," wire"]' and got["source_counts"] == "[6,2]"

@@ -50,7 +50,7 @@ def _col(c: str | Column) -> Column:
 
 def trimmed(line: str | Column) -> Column:
     """The line without leading or trailing white space (space, tab, LF, VT, FF, CR)."""
-    return F.trim(_col(line), F.lit(WHITESPACE))
+    return F.btrim(_col(line), F.lit(WHITESPACE))
 
 
 def iso_instant(text: Column) -> Column:
@@ -117,7 +117,7 @@ def with_parsed_line(df: DataFrame, line_col: str = "line") -> DataFrame:
     ``is_object`` are never null; the fields are null unless ``is_object``.
     """
     base = df.columns
-    text = df.withColumn("__t", F.trim(F.col(line_col), F.lit(WHITESPACE)))
+    text = df.withColumn("__t", F.btrim(F.col(line_col), F.lit(WHITESPACE)))
     scanned = text.select(
         *base,
         "__t",

@@ -8,8 +8,8 @@ query           mode        persisted output (under ``output_root``)
 ==============  ==========  ====================================================
 by_source       complete    live view ``by_source_live`` (two-slot Parquet), ranked CSV
                             ``by_source``
-by_window       append      Parquet ``by_window`` (a partition per batch), CSV
-                            snapshot ``by_window_csv`` of every emitted window
+by_window       append      Parquet ``window_batches`` (a partition per batch), CSV
+                            snapshot ``by_window`` of every emitted window
                             (refreshed every 10 s and when a run ends)
 keywords        update      live view ``keywords_live`` over the query's own state (no
                             re-emission), top-k kept from each batch's changes,
@@ -130,8 +130,8 @@ class FeedApp:
         if which == "by_window":
             handler = Q.emitted_rows_handler(
                 self.spark,
-                self.path("by_window"),
-                snapshot_path=self.path("by_window_csv"),
+                self.path("window_batches"),
+                snapshot_path=self.path("by_window"),
                 snapshot_order=WINDOW_ORDER,
             )
             windows = Q.watermarked_window_counts(ev, self.window, self.delay)
@@ -160,7 +160,7 @@ class FeedApp:
         if "keywords" in results:
             self.keyword_table.register()
         if "by_window" in results:
-            Q.snapshot_emitted(self.spark, self.path("by_window"), self.path("by_window_csv"), WINDOW_ORDER)
+            Q.snapshot_emitted(self.spark, self.path("window_batches"), self.path("by_window"), WINDOW_ORDER)
 
     # -- persisted results ------------------------------------------------------
 
@@ -180,12 +180,12 @@ class FeedApp:
 
     def window_counts(self) -> DataFrame:
         try:
-            return Q.read_emitted(self.spark, self.path("by_window"))
+            return Q.read_emitted(self.spark, self.path("window_batches"))
         except Exception:
             return self.spark.createDataFrame([], BY_WINDOW_SCHEMA)
 
     def window_snapshot(self) -> DataFrame:
-        return read_snapshot(self.spark, self.path("by_window_csv"), BY_WINDOW_SCHEMA)
+        return read_snapshot(self.spark, self.path("by_window"), BY_WINDOW_SCHEMA)
 
     def breaking(self) -> DataFrame:
         try:
