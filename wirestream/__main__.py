@@ -54,7 +54,7 @@ def main(argv: list[str] | None = None) -> None:
         )
         if args.live:
             app.start_live()
-            spark.streams.awaitAnyTermination()
+            app.await_live()
         else:
             app.run_available()
             app.persisted_counts().show(truncate=False)

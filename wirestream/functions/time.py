@@ -32,8 +32,9 @@ def tumbling_window(ts: str | Column, size: str) -> Column:
 
 def utc_date(ts: str | Column) -> Column:
     """UTC calendar date of an instant."""
-    days = F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int")
-    return F.date_from_unix_date(days)
+    micros = F.unix_micros(_col(ts))
+    midnight = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
+    return F.date_from_unix_date((midnight / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def utc_hh_mm(ts: str | Column) -> Column:

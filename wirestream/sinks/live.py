@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from wirestream.sources.snapshots import is_missing
 
 VERSION_COLUMN = "__version"
 
@@ -27,6 +30,7 @@ class LiveTable:
         self.root = root.rstrip("/")
         self._latest: tuple[int, int] | None = None  # (slot, version)
         self._restored = False
+        self._schema: StructType | None = None
 
     def slot_path(self, slot: int) -> str:
         return f"{self.root}/slot={slot}"
@@ -37,8 +41,10 @@ class LiveTable:
         for slot in (0, 1):
             try:
                 version = self.spark.read.parquet(self.slot_path(slot)).agg(F.max(VERSION_COLUMN)).first()[0]
-            except AnalysisException:
-                continue
+            except AnalysisException as err:
+                if is_missing(err):
+                    continue
+                raise
             if version is not None and (self._latest is None or version > self._latest[1]):
                 self._latest = (slot, version)
 
@@ -55,7 +61,9 @@ class LiveTable:
         path = self.slot_path(slot)
         df.withColumn(VERSION_COLUMN, F.lit(int(batch_id)).cast("long")).write.mode("overwrite").parquet(path)
         self._latest = (slot, int(batch_id))
-        self.spark.read.parquet(path).drop(VERSION_COLUMN).createOrReplaceTempView(self.name)
+        # The schema is known, so reading needs no look into the files.
+        self._schema = StructType([*df.schema.fields, StructField(VERSION_COLUMN, LongType())])
+        self.latest().createOrReplaceTempView(self.name)
 
     def latest(self) -> DataFrame | None:
         """The most recently published result (also after a restart), or None."""
@@ -63,14 +71,8 @@ class LiveTable:
             self._restore()
         if self._latest is None:
             return None
-        return self.spark.read.parquet(self.slot_path(self._latest[0])).drop(VERSION_COLUMN)
-
-    def register_latest(self) -> DataFrame | None:
-        """Point the view at the latest published result; returns it."""
-        df = self.latest()
-        if df is not None:
-            df.createOrReplaceTempView(self.name)
-        return df
+        reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
+        return reader.parquet(self.slot_path(self._latest[0])).drop(VERSION_COLUMN)
 
 
 class StateTable:

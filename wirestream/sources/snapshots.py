@@ -26,6 +26,21 @@ CSV_OPTIONS = {
 }
 
 
+def is_missing(err: AnalysisException) -> bool:
+    """Whether an error says that a path does not exist, or holds no data files yet."""
+    return any(c in str(err) for c in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA"))
+
+
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet folder at ``path``, or None before anything was written; other errors are raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if is_missing(err):
+            return None
+        raise
+
+
 def read_snapshot(spark: SparkSession, path: str, schema: StructType, fmt: str = "csv") -> DataFrame:
     """Typed snapshot at ``path``; empty with ``schema`` when the folder is missing."""
     try:
@@ -33,6 +48,6 @@ def read_snapshot(spark: SparkSession, path: str, schema: StructType, fmt: str =
             return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
         return spark.read.schema(schema).format(fmt).load(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+        if is_missing(err):
             return spark.createDataFrame([], schema)
         raise

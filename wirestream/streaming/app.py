@@ -26,6 +26,9 @@ folder and returns; ``start_live`` keeps running on the refresh cadence
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -34,7 +37,7 @@ from wirestream.operators.events import with_event_time
 from wirestream.schemas import BY_SOURCE_SCHEMA, BY_WINDOW_SCHEMA, KEYWORDS_SCHEMA
 from wirestream.sinks.live import LiveTable, StateTable
 from wirestream.sources.feed import read_feed
-from wirestream.sources.snapshots import read_snapshot
+from wirestream.sources.snapshots import read_if_present, read_snapshot
 from wirestream.streaming import queries as Q
 
 RESULTS = ("by_source", "by_window", "keywords", "breaking")
@@ -50,6 +53,23 @@ LIVE_TRIGGERS = {
 }
 
 
+# Without it a run ends before the windows its last files completed are closed.
+NO_CLOSING_BATCH = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for a moment."""
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
 class FeedApp:
     """Four streaming results over a feed folder, persisted and restartable."""
 
@@ -82,22 +102,26 @@ class FeedApp:
         self.console = console
         self.fallback = fallback
         self.prefix = name_prefix
+        self.running: list[StreamingQuery] = []
         self.source_table = LiveTable(spark, f"{name_prefix}by_source_live", f"{self.out}/by_source_table")
         self.trending_table = LiveTable(spark, f"{name_prefix}trending_live", f"{self.out}/trending_table")
         self.keyword_table = StateTable(spark, f"{name_prefix}keywords_live", f"{self.ck}/keywords", {"count": "freq"})
 
     # -- inputs ---------------------------------------------------------------
 
-    def events(self) -> DataFrame:
-        """The feed as a stream of records with ``event_time``."""
-        recs = read_feed(
+    def records(self, arrivals: DataFrame | None = None) -> DataFrame:
+        """The feed as a stream of records."""
+        return read_feed(
             self.spark,
             self.feed_folder,
             stream=True,
             max_files_per_trigger=self.max_files_per_trigger,
-            arrivals=self.arrivals,
+            arrivals=arrivals,
         )
-        return with_event_time(recs, self.fallback)
+
+    def events(self) -> DataFrame:
+        """The feed as a stream of records with ``event_time``."""
+        return with_event_time(self.records(self.arrivals), self.fallback)
 
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
@@ -105,7 +129,6 @@ class FeedApp:
     # -- queries --------------------------------------------------------------
 
     def _start(self, which: str, trigger: dict) -> StreamingQuery:
-        ev = self.events()
         ck = f"{self.ck}/{which}"
         name = f"{self.prefix}{which}"
         if which == "by_source":
@@ -116,7 +139,7 @@ class FeedApp:
                 snapshot_path=self.path("by_source"),
                 console_rows=20 if self.console else None,
             )
-            return Q.start_query(Q.running_source_counts(ev), name, ck, handler, "complete", trigger)
+            return Q.start_query(Q.running_source_counts(self.records()), name, ck, handler, "complete", trigger)
         if which == "keywords":
             handler = Q.rising_top_k_handler(
                 "freq",
@@ -126,7 +149,7 @@ class FeedApp:
                 snapshot_path=self.path("trending_keywords"),
                 state=self.keyword_table,
             )
-            return Q.start_query(Q.running_keyword_counts(ev, self.stopwords), name, ck, handler, "update", trigger)
+            return Q.start_query(Q.running_keyword_counts(self.records(), self.stopwords), name, ck, handler, "update", trigger)
         if which == "by_window":
             handler = Q.emitted_rows_handler(
                 self.spark,
@@ -134,33 +157,60 @@ class FeedApp:
                 snapshot_path=self.path("by_window"),
                 snapshot_order=WINDOW_ORDER,
             )
-            windows = Q.watermarked_window_counts(ev, self.window, self.delay)
+            windows = Q.watermarked_window_counts(self.events(), self.window, self.delay)
             return Q.start_query(windows, name, ck, handler, "append", trigger)
         if which == "breaking":
             handler = Q.emitted_rows_handler(self.spark, self.path("breaking"), console=self.console)
-            return Q.start_query(Q.breaking_feed(ev), name, ck, handler, "append", trigger)
+            return Q.start_query(Q.breaking_feed(self.events()), name, ck, handler, "append", trigger)
         raise ValueError(f"unknown result {which!r}")
 
-    def start(self, results=RESULTS, triggers: dict | None = None) -> list[StreamingQuery]:
-        """Start one query per result (``availableNow`` unless ``triggers`` say otherwise)."""
+    def start(self, results=RESULTS, triggers: dict | None = None, settings: dict | None = None) -> list[StreamingQuery]:
+        """Start one query per result (``availableNow`` unless ``triggers`` say otherwise).
+
+        A query keeps the session's settings of the moment it starts;
+        ``settings`` hold for that moment alone.
+        """
         triggers = triggers or {}
-        return [self._start(r, triggers.get(r, Q.AVAILABLE_NOW)) for r in results]
+        self.running = []
+        with session_settings(self.spark, settings or {}):
+            for r in results:
+                self.running.append(self._start(r, triggers.get(r, Q.AVAILABLE_NOW)))
+        return self.running
+
+    def stop(self) -> None:
+        """Stop all queries together and bring the window snapshot up to date."""
+        Q.stop_all(self.running)
+        self._refresh_window_snapshot()
+
+    def await_live(self) -> None:
+        """Wait for the running queries; if one fails, stop the others and raise its error."""
+        try:
+            Q.await_all(self.running)
+        finally:
+            self.stop()
+
+    def _refresh_window_snapshot(self) -> None:
+        Q.snapshot_emitted(self.spark, self.path("window_batches"), self.path("by_window"), WINDOW_ORDER)
 
     def start_live(self, results=RESULTS) -> list[StreamingQuery]:
         """Start the queries on the live refresh cadence."""
         return self.start(results, LIVE_TRIGGERS)
 
-    def run_available(self, results=RESULTS) -> None:
+    def run_available(self, results=RESULTS, more_to_come: bool = False) -> None:
         """Process every file present now, then stop; failures are raised.
 
+        A run ends by closing the windows that the last files completed. With
+        ``more_to_come`` that is left to the next run, which then counts late
+        rows exactly as a run without the stop would.
+
         The window snapshot is refreshed once more at the end, so it holds
         every window the run emitted.
         """
-        Q.await_all(self.start(results))
+        Q.await_all(self.start(results, settings=NO_CLOSING_BATCH if more_to_come else None))
         if "keywords" in results:
             self.keyword_table.register()
         if "by_window" in results:
-            Q.snapshot_emitted(self.spark, self.path("window_batches"), self.path("by_window"), WINDOW_ORDER)
+            self._refresh_window_snapshot()
 
     # -- persisted results ------------------------------------------------------
 
@@ -173,25 +223,23 @@ class FeedApp:
 
     def keyword_counts(self) -> DataFrame:
         """All-time keyword counts, read from the keyword query's state."""
-        try:
-            return self.keyword_table.read().select("word", "freq")
-        except Exception:
+        counts = self.keyword_table.register()
+        if counts is None:
             return self.spark.createDataFrame([], KEYWORDS_SCHEMA)
+        return counts.select("word", "freq")
 
     def window_counts(self) -> DataFrame:
-        try:
-            return Q.read_emitted(self.spark, self.path("window_batches"))
-        except Exception:
-            return self.spark.createDataFrame([], BY_WINDOW_SCHEMA)
+        return self._emitted("window_batches", BY_WINDOW_SCHEMA)
 
     def window_snapshot(self) -> DataFrame:
         return read_snapshot(self.spark, self.path("by_window"), BY_WINDOW_SCHEMA)
 
     def breaking(self) -> DataFrame:
-        try:
-            return Q.read_emitted(self.spark, self.path("breaking"))
-        except Exception:
-            return self.spark.createDataFrame([], "event_time timestamp, source string, category string, headline string")
+        return self._emitted("breaking", "event_time timestamp, source string, category string, headline string")
+
+    def _emitted(self, name: str, schema) -> DataFrame:
+        rows = read_if_present(self.spark, self.path(name))
+        return self.spark.createDataFrame([], schema) if rows is None else rows.drop("batch_id")
 
     def persisted_counts(self) -> DataFrame:
         """``result, n_rows`` for the four persisted results."""

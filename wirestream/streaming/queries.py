@@ -19,7 +19,6 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,6 +27,7 @@ from wirestream.operators import counts, events, keywords
 from wirestream.operators.ranking import rank_order, top_k
 from wirestream.sinks.live import LiveTable, StateTable
 from wirestream.sinks.snapshots import append_batch, write_csv_snapshot
+from wirestream.sources.snapshots import read_if_present
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -76,16 +76,18 @@ def running_table_handler(
     result leaves the previous snapshot in place.
     """
 
+    filled = False  # all-time counts never become empty again
+
     def handle(df: DataFrame, batch_id: int) -> None:
+        nonlocal filled
         df.persist()
         try:
             if live is not None:
                 live.publish(df, batch_id)
             if snapshot_path is not None:
-                if snapshot_k is None:
-                    write_csv_snapshot(df, snapshot_path, order=rank_order(count_col, key_cols))
-                else:
-                    write_csv_snapshot(top_k(df, snapshot_k, count_col, key_cols), snapshot_path)
+                rows = df if snapshot_k is None else top_k(df, snapshot_k, count_col, key_cols)
+                wrote = write_csv_snapshot(rows, snapshot_path, not filled, rank_order(count_col, key_cols))
+                filled = filled or wrote
             if console_rows:
                 top_k(df, console_rows, count_col, key_cols).show(console_rows, truncate=False)
         finally:
@@ -109,37 +111,50 @@ def rising_top_k_handler(
     previous one merged with the batch's updated totals. Work per batch is
     proportional to the batch, not to the whole table. Updates carry totals,
     so merging with ``max`` makes a replayed batch harmless. Optionally
-    repoints a live view at the aggregation's latest committed state.
+    repoints a live view at the aggregation's latest committed state, at most
+    every ``SNAPSHOT_INTERVAL_S`` seconds.
     """
 
+    last = {"at": None}
+    filled = False  # all-time counts never become empty again
+
     def handle(df: DataFrame, batch_id: int) -> None:
-        df.persist()
+        nonlocal filled
+        changed = df.select(*key_cols, count_col)
+        previous = top.latest()
+        if previous is not None:
+            changed = changed.unionByName(previous.select(*key_cols, count_col))
+        merged = changed.groupBy(*key_cols).agg(F.max(count_col).alias(count_col))
+        best = top_k(merged, k, count_col, key_cols).persist()
         try:
-            changed = df.select(*key_cols, count_col)
-            previous = top.latest()
-            if previous is not None:
-                changed = changed.unionByName(previous.select(*key_cols, count_col))
-            merged = changed.groupBy(*key_cols).agg(F.max(count_col).alias(count_col))
-            best = top_k(merged, k, count_col, key_cols)
             top.publish(best, batch_id)
             if snapshot_path is not None:
-                write_csv_snapshot(top.latest(), snapshot_path, order=rank_order(count_col, key_cols))
-            if state is not None:
-                state.register()
+                wrote = write_csv_snapshot(best, snapshot_path, not filled, rank_order(count_col, key_cols))
+                filled = filled or wrote
         finally:
-            df.unpersist()
+            best.unpersist()
+        now = time.monotonic()
+        if state is not None and (last["at"] is None or now - last["at"] >= SNAPSHOT_INTERVAL_S):
+            if state.register() is not None:
+                last["at"] = now
 
     return handle
 
 
+def print_rows(df: DataFrame) -> None:
+    """Print every row untruncated, one partition's rows in memory at a time."""
+    for row in df.toLocalIterator():
+        print(" | ".join("" if v is None else str(v) for v in row), flush=True)
+
+
 def snapshot_emitted(
     spark: SparkSession, out_path: str, snapshot_path: str, order: Sequence[str] = ()
 ) -> bool:
     """Rewrite the CSV snapshot of everything appended to ``out_path`` so far."""
-    try:
-        emitted = read_emitted(spark, out_path)
-    except AnalysisException:
+    emitted = read_if_present(spark, out_path)
+    if emitted is None:
         return False
+    emitted = emitted.drop("batch_id")
     return write_csv_snapshot(emitted, snapshot_path, order=[F.col(c).asc_nulls_last() for c in order])
 
 
@@ -167,7 +182,7 @@ def emitted_rows_handler(
         try:
             append_batch(df, out_path, batch_id)
             if console:
-                df.show(df.count(), truncate=False)
+                print_rows(df)
             now = time.monotonic()
             due = last["at"] is None or now - last["at"] >= snapshot_interval_s
             if snapshot_path is not None and due:
@@ -203,16 +218,24 @@ def read_emitted(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(out_path).drop("batch_id")
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for every query; if one fails, stop the others and raise its error."""
-    try:
-        for q in queries:
-            q.awaitTermination()
-    finally:
+def stop_all(queries: Sequence[StreamingQuery]) -> None:
+    """Stop every query that still runs."""
+    for q in queries:
+        if q.isActive:
+            q.stop()
+
+
+def await_all(queries: Sequence[StreamingQuery], poll_s: float = 0.2) -> None:
+    """Wait until every query has ended; at the first failure stop the others and raise its error."""
+    while True:
         failed = [q for q in queries if q.exception() is not None]
         if failed:
-            for q in queries:
-                if q.isActive:
-                    q.stop()
-    if failed:
-        raise RuntimeError(f"streaming query {failed[0].name} failed: {failed[0].exception()}")
+            stop_all(queries)
+            raise RuntimeError(f"streaming query {failed[0].name} failed: {failed[0].exception()}")
+        running = [q for q in queries if q.isActive]
+        if not running:
+            # A query may have failed between the two looks.
+            if any(q.exception() is not None for q in queries):
+                continue
+            return
+        time.sleep(poll_s)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirestream.sinks.snapshots import append_batch
+from wirestream.sources.snapshots import read_if_present
 
 
 class MergedCounts:
@@ -48,9 +49,8 @@ class MergedCounts:
         return f"{self.root}/slot={slot}"
 
     def _restore(self) -> None:
-        try:
-            log = self.spark.read.parquet(self.commits_path)
-        except Exception:
+        log = read_if_present(self.spark, self.commits_path)
+        if log is None:
             return
         top = log.orderBy(F.col("batch_id").desc()).limit(1).collect()
         if top:
