@@ -81,23 +81,16 @@ def _near(a: str, b: str, max_bits: int) -> Column:
 
 
 def near_fingerprints(prints: DataFrame, max_bits: int, work: Workspace) -> DataFrame:
-    """``(node, component)`` over distinct fingerprints.
-
-    ``prints`` has ``fp`` (distinct) and ``node``, the id that stands for it.
-    """
-    keys = F.explode(
-        F.array(*[F.struct(F.lit(i).alias("choice"), F.col("fp").bitwiseAND(F.lit(m)).alias("part")) for i, m in enumerate(block_masks(max_bits))])
-    )
-    keyed = prints.select("fp", "node", keys.alias("key")).select("fp", "node", "key.*")
-    shared = keyed.groupBy("choice", "part").agg(F.min("fp").alias("pivot"), F.max("fp").alias("top"), F.min_by("node", "fp").alias("pivot_node"))
+    """``(fp, component)`` for the linked ones among distinct fingerprints ``fp``."""
+    choices = [F.struct(F.lit(i).cast("tinyint").alias("choice"), F.col("fp").bitwiseAND(F.lit(m)).alias("part")) for i, m in enumerate(block_masks(max_bits))]
+    keyed = prints.select("fp", F.explode(F.array(*choices)).alias("key")).select("fp", "key.*")
+    shared = keyed.groupBy("choice", "part").agg(F.min("fp").alias("pivot"), F.max("fp").alias("top"))
     shared = work.save(shared.where("pivot < top").drop("top"), "buckets")
     members = work.save(keyed.join(shared, ["choice", "part"]), "members")
-    stars = members.where(_near("fp", "pivot", max_bits)).select("node", "pivot_node")
-    first = work.save(connected_components(stars, work), "stars")
+    stars = members.where(_near("fp", "pivot", max_bits)).select("fp", "pivot")
+    first = work.save(connected_components(stars, work).withColumnRenamed("node", "fp"), "stars")
 
-    placed = members.join(first, "node", "left").select(
-        "choice", "part", "fp", F.coalesce("component", "node").alias("component")
-    )
+    placed = members.join(first, "fp", "left").select("choice", "part", "fp", F.coalesce("component", "fp").alias("component"))
     mixed = placed.groupBy("choice", "part").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
     open_members = work.save(placed.join(mixed.select("choice", "part"), ["choice", "part"]), "open")
     other = open_members.select("choice", "part", F.col("fp").alias("fp2"), F.col("component").alias("component2"))
@@ -107,8 +100,9 @@ def near_fingerprints(prints: DataFrame, max_bits: int, work: Workspace) -> Data
         .select("component", "component2")
     )
     second = connected_components(bridges, work).select(F.col("node").alias("component"), F.col("component").alias("merged"))
-    nodes = first.union(prints.select("node", F.col("node").alias("component")).join(first, "node", "left_anti"))
-    return nodes.join(second, "component", "left").select("node", F.coalesce("merged", "component").alias("component"))
+    # A fingerprint without a link to a pivot may still be an end of a bridge.
+    nodes = first.union(placed.select("fp", "component").where("fp = component")).distinct()
+    return nodes.join(second, "component", "left").select("fp", F.coalesce("merged", "component").alias("component"))
 
 
 def simhash_components(
@@ -123,18 +117,17 @@ def simhash_components(
 
     ``component_id`` is the smallest id reachable over links, itself included.
     A null text counts as empty; texts without words have fingerprint zero and
-    link like any other. Rows of one id keep their own fingerprints; a row
-    with a null id stands for itself and has a null component unless it links
-    to others. Other columns of ``docs`` are ignored; no rows give no rows.
+    link like any other. Rows of one id keep their own fingerprints; rows with
+    a null id link too, and have a null component if no linked row has an id. Other columns of ``docs`` are ignored; no rows give no rows.
     """
     prints = work.save(
         docs.select(F.col(id_col).alias("id"), fingerprint_column(F.col(text_col), shingle).alias("fp")), "fingerprints"
     )
-    distinct = work.save(prints.groupBy("fp").agg(F.min("id").alias("node")), "distinct")
-    # Fingerprints that one id has under several texts are the same node, and so are joined.
-    classes = near_fingerprints(distinct.where("node is not null"), max_bits, work)
-    labelled = distinct.join(classes.groupBy("node").agg(F.min("component").alias("component")), "node", "left")
-    labelled = labelled.select(F.col("fp").alias("fp2"), "component")
+    distinct = work.save(prints.groupBy("fp").agg(F.min("id").alias("low")), "distinct")
+    classes = near_fingerprints(distinct.select("fp"), max_bits, work)
+    placed = work.save(distinct.join(classes, "fp", "left").select("fp", "low", F.coalesce("component", "fp").alias("class")), "classes")
+    lowest = placed.groupBy("class").agg(F.min("low").alias("component"))
+    labelled = placed.join(lowest, "class").select(F.col("fp").alias("fp2"), "component")
     return prints.join(labelled, F.col("fp") == F.col("fp2")).select(
         F.col("id").alias(id_col),
         F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
