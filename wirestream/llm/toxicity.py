@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wirestream.llm.storage import Workspace
@@ -35,6 +35,11 @@ def features(word: str) -> list[str]:
     return [word, *(f"{word[:n]}*" for n in PREFIXES if n <= len(word))]
 
 
+def _beginnings(words: str, n: int) -> Column:
+    """The same beginnings of ``n`` letters for an array column of words."""
+    return F.transform(F.filter(words, lambda w: F.length(w) >= n), lambda w: F.concat(F.substring(w, 1, n), F.lit("*")))
+
+
 @dataclass
 class ToxicityModel:
     """``weights`` by feature, and the log odds of a sentence without any."""
@@ -121,7 +126,7 @@ def train(
         return ToxicityModel({}, -12.0)
 
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))
-    begins = [F.transform(F.filter("words", lambda w, n=n: F.length(w) >= n), lambda w, n=n: F.concat(F.substring(w, 1, n), F.lit("*"))) for n in PREFIXES]
+    begins = [_beginnings("words", n) for n in PREFIXES]
     found = sample.select("label", words.alias("words")).select(
         "label", F.explode(F.array_distinct(F.concat("words", *begins))).alias("feature")
     )
