@@ -26,7 +26,7 @@ from wirestream.llm.storage import Workspace
 
 LEAF = 1024  # vectors in a block; larger nodes are split while their radius allows
 SAMPLE = 1024  # vectors of a node among which its children's centres are chosen
-CHILDREN = 64
+CHILDREN = 64  # at most; smaller nodes get fewer, so that leaves stay worth a task
 LEVELS = 6
 MARGIN = 1e-9  # kept from every bound, so that rounding never decides a link
 POINT = "id long, node string, unit array<double>"
@@ -53,8 +53,9 @@ def _choose_centres(radius: float):
 
     def run(sample: pd.DataFrame) -> pd.DataFrame:
         units = _stack(sample.sort_values("id")["unit"])
+        most = min(CHILDREN, max(2, 4 * int(sample["n"].iloc[0]) // LEAF))
         chosen, distance = [0], np.linalg.norm(units - units[0], axis=1)
-        while len(chosen) < CHILDREN and distance.max() >= radius:
+        while len(chosen) < most and distance.max() >= radius:
             chosen.append(int(distance.argmax()))
             distance = np.minimum(distance, np.linalg.norm(units - units[chosen[-1]], axis=1))
         node = sample["node"].iloc[0]
@@ -89,7 +90,7 @@ def build_tree(points: DataFrame, reach: float, work: Workspace) -> tuple[DataFr
             break
         level += 1
         chance = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) < F.ceil(F.lit(float(SAMPLE << 20)) / F.col("n"))
-        centres = inner.where(chance).select("id", "node", "unit").groupBy("node")
+        centres = inner.where(chance).select("id", "node", "unit", "n").groupBy("node")
         centres = work.save(centres.applyInPandas(_choose_centres(2.0 ** (1 - level)), "parent string, node string, centre array<double>"), "centres")
         # Vectors of a large node are dealt to several tasks, each with a copy of the node's few centres.
         tasks = F.ceil(F.col("n") / (8 * LEAF)).cast("int")
