@@ -7,6 +7,8 @@ from collections import Counter
 from decimal import Decimal
 
 import duckdb
+from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 TABLES = ("feed_records", "feed_lines", "stopwords")
 
@@ -33,6 +35,20 @@ def _norm(v):
     return v
 
 
+def in_micros(df):
+    """The Spark rows with top-level timestamps as microseconds, for years that Python cannot hold."""
+    stamps = [f.name for f in df.schema.fields if isinstance(f.dataType, TimestampType)]
+    return df.withColumns({c: F.unix_micros(c) for c in stamps}).collect()
+
+
+def duck_in_micros(relation):
+    """The DuckDB rows, likewise."""
+    stamps = [c for c, t in zip(relation.columns, relation.types) if str(t).startswith("TIMESTAMP")]
+    if not stamps:
+        return relation.fetchall()
+    return relation.project("* REPLACE (" + ", ".join(f'epoch_us("{c}") AS "{c}"' for c in stamps) + ")").fetchall()
+
+
 def bag(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, duck, duck_in_micros, in_micros
 from wirestream.plans import reference_sql, results
 
 NAMES = sorted(reference_sql.REFERENCE_SQL)
@@ -22,6 +22,6 @@ def folder(request, data_dir):
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_reference_sql(spark, folder, name):
-    got = getattr(results, name)(spark, folder).collect()
-    want = duck(folder).sql(reference_sql.REFERENCE_SQL[name]).fetchall()
+    got = in_micros(getattr(results, name)(spark, folder))
+    want = duck_in_micros(duck(folder).sql(reference_sql.REFERENCE_SQL[name]))
     assert_same(got, want, name)

@@ -45,6 +45,13 @@ def test_series_share_labels_across_days(spark):
     assert rows == {"Tech": (["23:59", "00:01"], [0, 3]), "tech": (["23:59", "00:01"], [2, 0]), "world": (["23:59", "00:01"], [0, 1])}
 
 
+def test_matrix_of_many_categories(spark):
+    rows = [(T0, T0, f"c{i}", 1) for i in range(5_000)] + [(T1, T1, "c7", 4)]
+    matrix = report.category_matrix(spark.createDataFrame(rows, BY_WINDOW_SCHEMA))
+    got = matrix.groupBy("window_start").agg(F.count("*"), F.sum("count"), F.count_distinct("category")).collect()
+    assert sorted(map(tuple, got)) == [(T0, 5_000, 5_000, 5_000), (T1, 5_000, 4, 5_000)]
+
+
 def test_payload_arrays(spark):
     by_source = spark.createDataFrame([("b", 3), (None, 3), ("a", 3), ("ø", 5)], BY_SOURCE_SCHEMA)
     kws = spark.createDataFrame([("x", 1), ("y", 2)], KEYWORDS_SCHEMA)
@@ -72,8 +79,9 @@ def test_payload_of_empty_inputs(spark):
 
 
 def test_csv_snapshot_round_trip_keeps_values(spark, scratch):
-    # Made-up outlet names for the test: null, empty, padded, quoted and accented.
-    rows = [(None, 1), ("", 2), (" Wire ", 3), ("Nørvika, \"Ledger\"", 4), ("wire", 5)]
+    # Made-up outlet names for the test: null, empty, padded, quoted, accented, and with backslashes.
+    names = [None, "", " Wire ", "Nørvika, \"Ledger\"", "wire", "\\N", "\\\\N", "\\", 'a\\", b\\', "two\nlines", '\\"']
+    rows = [(name, i) for i, name in enumerate(names)]
     df = spark.createDataFrame(rows, BY_SOURCE_SCHEMA)
     assert write_csv_snapshot(df, f"{scratch}/s")
     assert not write_csv_snapshot(df.limit(0), f"{scratch}/s")  # empty result keeps the snapshot

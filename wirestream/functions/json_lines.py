@@ -9,16 +9,18 @@ A feed line is meant to be exactly one JSON object. The parser
   value (``null``, numbers, strings, lists) are rejected;
 - fills the fields by name: unknown fields are ignored, missing or JSON-null
   fields are null, and a text field holding a number, boolean, list or object
-  keeps that value's compact JSON text;
+  keeps that value's compact JSON text, with numbers as they were written;
 - reads ``timestamp`` from ISO-8601 text (date, optional time after ``T`` or a
   space, optional fraction, optional ``Z`` or offset; UTC when no zone is
-  given) or from an integer of epoch seconds within years 1-9999; anything
-  else is null.
+  given) or from an integer of epoch seconds; anything else is null, as are
+  integers beyond Spark's timestamp range.
 
 ``with_parsed_line`` adds these columns to a DataFrame of lines. Strictness
 comes from scanning the line inside a two-element array, ``[<line>,0]``:
 Spark's JSON parsers stop after the first complete value, so trailing text
-either breaks the wrapper or changes its element count.
+either breaks the wrapper or changes its element count. Numbers are turned into
+marked strings before the fields are read, since the JSON reader would rewrite
+``1.50`` as ``1.5``; the mark also tells an integer timestamp from a text one.
 """
 
 from __future__ import annotations
@@ -29,17 +31,15 @@ from pyspark.sql import functions as F
 from wirestream.schemas import RECORD_FIELDS
 
 # Date, optional time (after T or a space, seconds and fraction optional),
-# optional Z or numeric offset.
+# optional Z or numeric offset (its minutes optional).
 ISO_INSTANT = (
     r"^(\d{4}-\d{2}-\d{2})"
     r"(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))?"
-    r"(Z|[+-]\d{2}:?\d{2})?$"
+    r"(Z|[+-]\d{2}(?::?\d{2})?)?$"
 )
 
-# Epoch seconds of 0001-01-01T00:00:00Z and 9999-12-31T23:59:59Z: the range of
-# the SQL TIMESTAMP type that clients (Python, Arrow, JDBC) can all hold.
-MIN_EPOCH_SECONDS = -62_135_596_800
-MAX_EPOCH_SECONDS = 253_402_300_799
+# Spark's timestamps count microseconds in 64 bits; no more seconds than this fit either way.
+MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000 - 1
 
 TEXT_FIELDS = tuple(f for f in RECORD_FIELDS if f != "timestamp")
 
@@ -73,31 +73,38 @@ def iso_from_normal(normal: Column) -> Column:
     clock_zone = F.split(F.substring_index(normal, "T", -1), r"\|")
     date = F.substring_index(normal, "T", 1)
     clock = F.element_at(clock_zone, 1)
-    zone = F.regexp_replace(F.element_at(clock_zone, 2), r"^([+-]\d{2})(\d{2})$", "$1:$2")
+    offset = F.regexp_replace(F.element_at(clock_zone, 2), r"^([+-]\d{2})$", "$1:00")
+    zone = F.regexp_replace(offset, r"^([+-]\d{2})(\d{2})$", "$1:$2")
     full = F.concat(
         date,
         F.lit("T"),
-        F.when(clock == "", F.lit("00:00:00")).otherwise(clock),
+        F.when(clock == "", F.lit("00:00:00")).when(F.length(clock) == 5, F.concat(clock, F.lit(":00"))).otherwise(clock),
         F.when(zone == "", F.lit("Z")).otherwise(zone),
     )
     return F.try_to_timestamp(full)
 
 
 def epoch_seconds_instant(seconds: Column) -> Column:
-    """Instant of an integer number of epoch seconds, null outside years 1-9999."""
-    in_range = (seconds >= MIN_EPOCH_SECONDS) & (seconds <= MAX_EPOCH_SECONDS)
-    return F.when(in_range, F.timestamp_seconds(seconds))
+    """Instant of an integer number of epoch seconds, null where no timestamp can hold it."""
+    return F.when(seconds.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(seconds))
 
 
 # Whitespace trimmed around a line: Java's \\s set (space, tab, LF, VT, FF, CR).
 WHITESPACE = " \t\n\u000b\f\r"
 
-# The six fields as from_json reads them: text fields keep the compact JSON of
-# non-string values; the timestamp stays a variant so its JSON type is known.
-_FIELD_SCHEMA = (
-    "id string, timestamp variant, source string, category string, headline string, url string, "
-    "__corrupt string"
+# Encloses the text of a number while it passes through the JSON reader as a string
+# (a private-use character, which has no meaning in feed text).
+NUMBER_MARK = "\ue000"
+
+# A JSON number outside of strings that is a value, not a key. Every match begins
+# where the last one ended, so none begins inside a string.
+_NUMBER = (
+    r'(?s)\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?=\s*[,}\]])"
 )
+
+# The six fields as from_json reads them, with the compact JSON of non-string values.
+_FIELD_SCHEMA = ", ".join(f"{f} string" for f in RECORD_FIELDS) + ", __corrupt string"
 _FIELD_OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -106,6 +113,16 @@ _FIELD_OPTIONS = {
 }
 
 
+def _with_marked_numbers(json_text: Column) -> Column:
+    return F.regexp_replace(json_text, _NUMBER, f'$1"{NUMBER_MARK}$2{NUMBER_MARK}"')
+
+
+def _without_marks(value: Column) -> Column:
+    """The value's own text: marked numbers lose their marks, and inside lists and objects their quotes."""
+    plain = F.regexp_replace(value, f'"?{NUMBER_MARK}([-+.0-9eE]+){NUMBER_MARK}"?', "$1")
+    return F.when(value.contains(NUMBER_MARK), plain).otherwise(value)
+
+
 def with_parsed_line(df: DataFrame, line_col: str = "line") -> DataFrame:
     """``df`` plus ``blank``, ``is_object`` and the six record fields parsed from ``line_col``.
 
@@ -122,7 +139,7 @@ def with_parsed_line(df: DataFrame, line_col: str = "line") -> DataFrame:
         *base,
         "__t",
         F.json_array_length(F.concat(F.lit("["), F.col("__t"), F.lit(",0]"))).alias("__n"),
-        F.from_json("__t", _FIELD_SCHEMA, _FIELD_OPTIONS).alias("__j"),
+        F.from_json(_with_marked_numbers(F.col("__t")), _FIELD_SCHEMA, _FIELD_OPTIONS).alias("__j"),
     )
     flags = scanned.select(
         *base,
@@ -136,23 +153,16 @@ def with_parsed_line(df: DataFrame, line_col: str = "line") -> DataFrame:
         *base,
         "blank",
         "is_object",
-        *[F.when(F.col("is_object"), F.col(f"__j.{n}")).alias(n) for n in TEXT_FIELDS],
+        *[F.when(F.col("is_object"), _without_marks(F.col(f"__j.{n}"))).alias(n) for n in TEXT_FIELDS],
         F.when(F.col("is_object"), F.col("__j.timestamp")).alias("__ts"),
     )
     typed = fields.select(
         *base, "blank", "is_object", *TEXT_FIELDS,
-        F.schema_of_variant("__ts").alias("__kind"),
-        F.try_variant_get("__ts", "$", "string").alias("__ts_text"),
-        F.try_variant_get("__ts", "$", "bigint").alias("__ts_int"),
-    )
-    normal = typed.select(
-        *base, "blank", "is_object", *TEXT_FIELDS, "__kind", "__ts_int",
-        F.when(F.col("__kind") == "STRING", iso_normal(F.col("__ts_text"))).alias("__iso"),
+        iso_normal(F.col("__ts")).alias("__iso"),
+        F.regexp_extract("__ts", f"^{NUMBER_MARK}(-?[0-9]+){NUMBER_MARK}$", 1).try_cast("bigint").alias("__seconds"),
     )
-    stamped = normal.select(
+    stamped = typed.select(
         *base, "blank", "is_object", *TEXT_FIELDS,
-        F.when(F.col("__kind") == "STRING", iso_from_normal(F.col("__iso")))
-        .when(F.col("__kind") == "BIGINT", epoch_seconds_instant(F.col("__ts_int")))
-        .alias("timestamp"),
+        F.coalesce(iso_from_normal(F.col("__iso")), epoch_seconds_instant(F.col("__seconds"))).alias("timestamp"),
     )
     return stamped.select(*base, "blank", "is_object", *RECORD_FIELDS)

@@ -34,7 +34,7 @@ def utc_date(ts: str | Column) -> Column:
     """UTC calendar date of an instant."""
     micros = F.unix_micros(_col(ts))
     midnight = micros - F.pmod(micros, F.lit(MICROS_PER_DAY))
-    return F.date_from_unix_date((midnight / F.lit(MICROS_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(F.call_function("div", midnight, F.lit(MICROS_PER_DAY)).cast("int"))
 
 
 def utc_hh_mm(ts: str | Column) -> Column:

@@ -63,8 +63,9 @@ def validate_records(
         (F.col("category").isNull() | ~F.col("category").isin(list(categories))).alias("unknown_category"),
         blank("headline").alias("empty_headline"),
     )
-    # Null ids never match, so they keep repeated_id = False.
-    joined = flagged.join(repeated, "id", "left")
+    # Null ids match nothing; kept out of the join, they do not all land in one of its tasks.
+    without_id = flagged.where(F.col("id").isNull()).withColumn("__rep", F.lit(False))
+    joined = flagged.where(F.col("id").isNotNull()).join(repeated, "id", "left").unionByName(without_id)
     return joined.select(
         "id",
         "file_name",

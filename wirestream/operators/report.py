@@ -13,50 +13,41 @@ from pyspark.sql import functions as F
 
 from wirestream.functions.time import utc_hh_mm
 from wirestream.operators.ranking import rank_order, top_k
-from wirestream.operators.small import distinct_values_if_small
-
-# Most categories the matrix will lay out as columns (one aggregate per category).
-MAX_MATRIX_CATEGORIES = 1_000
 
 TOP_SOURCES = 10
 TOP_KEYWORDS = 15
 
 
-def category_values(window_counts: DataFrame, bound: int = MAX_MATRIX_CATEGORIES) -> list[str]:
-    """Distinct non-null categories, ascending by code point; fails beyond ``bound``."""
-    cats = distinct_values_if_small(window_counts, "category", bound)
-    if cats is None:
-        raise ValueError(f"more than {bound} distinct categories; too many to lay out as a matrix")
-    return cats
-
-
-def category_matrix(window_counts: DataFrame, categories: list[str] | None = None) -> DataFrame:
+def category_matrix(window_counts: DataFrame) -> DataFrame:
     """Long-form window x category matrix: ``window_start, category, count``.
 
-    Rows with a null category are left out. Every observed window (one with a
-    remaining row) gets one row per category, 0 where it had none; minutes
-    without rows get none. One shuffle by window: the per-category sums are
-    conditional aggregates with a map-side partial step.
+    ``window_counts`` has one row per window and category. Rows with a null
+    category are left out. Every observed window (one with a remaining row)
+    gets one row per category, 0 where it had none; minutes without rows get
+    none. One shuffle by window gathers a window's counts; the categories it
+    lacks are added from the list of all categories, a scalar subquery.
     """
-    wc = window_counts.where(F.col("category").isNotNull())
-    cats = categories if categories is not None else category_values(wc)
-    if not cats:
-        return wc.select("window_start", "category", F.col("count").cast("long").alias("count")).limit(0)
-    sums = [
-        F.sum(F.when(F.col("category") == F.lit(c), F.col("count"))).alias(f"c{i}")
-        for i, c in enumerate(cats)
-    ]
-    wide = wc.groupBy("window_start").agg(*sums)
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("category"),
-                F.coalesce(F.col(f"c{i}"), F.lit(0)).cast("long").alias("count"),
-            )
-            for i, c in enumerate(cats)
-        ]
+    # Both uses read ``count``, so that Spark computes the window counts once for the two.
+    wc = window_counts.where(F.col("category").isNotNull() & (F.col("count") > 0))
+    every_category = wc.agg(F.collect_set("category")).scalar()
+    cell = F.struct("category", F.col("count").cast("long").alias("count"))
+    per_window = wc.groupBy("window_start").agg(F.collect_list(cell).alias("cells"))
+    names = F.concat("cells.category", F.array_except(every_category, F.col("cells.category")))
+    filled = per_window.select("window_start", names.alias("category"), F.col("cells.count").alias("count"))
+    # Zipping pads the shorter list of counts with nulls: the absent categories.
+    return filled.select("window_start", F.inline(F.arrays_zip("category", "count"))).select(
+        "window_start", "category", F.coalesce("count", F.lit(0)).cast("long").alias("count")
     )
-    return wide.select("window_start", F.inline(cells))
+
+
+def _points(matrix: DataFrame) -> DataFrame:
+    """``category, points``: each category's (window_start, count) in time order."""
+    points = F.array_sort(F.collect_list(F.struct("window_start", "count")))
+    return matrix.groupBy("category").agg(points.alias("points"))
+
+
+def _labels(points: Column) -> Column:
+    return F.transform(points, lambda p: utc_hh_mm(p["window_start"]))
 
 
 def category_series(matrix: DataFrame) -> DataFrame:
@@ -65,16 +56,7 @@ def category_series(matrix: DataFrame) -> DataFrame:
     ``labels`` are the observed windows as UTC ``HH:mm`` (the same array for
     every category); ``data`` the counts in that order.
     """
-    points = F.array_sort(F.collect_list(F.struct("window_start", "count")))
-    return (
-        matrix.groupBy("category")
-        .agg(points.alias("points"))
-        .select(
-            "category",
-            F.transform("points", lambda p: utc_hh_mm(p["window_start"])).alias("labels"),
-            F.transform("points", lambda p: p["count"]).alias("data"),
-        )
-    )
+    return _points(matrix).select("category", _labels(F.col("points")).alias("labels"), F.col("points.count").alias("data"))
 
 
 def _in_rank_order(value: Column) -> Column:
@@ -102,23 +84,25 @@ def _ranked_arrays(df: DataFrame, k: int, count_col: str, key_col: str, prefix:
 
 
 def window_chart(window_counts: DataFrame) -> DataFrame:
-    """Two rows: ``window_labels`` and ``window_datasets`` as JSON text."""
-    matrix = category_matrix(window_counts)
-    series = category_series(matrix)
-    labels = (
-        window_counts.where(F.col("category").isNotNull())
-        .select("window_start")
-        .distinct()
-        .agg(F.array_sort(F.collect_list("window_start")).alias("w"))
-        .select(
-            F.lit("window_labels").alias("name"),
-            F.to_json(F.transform("w", lambda t: utc_hh_mm(t))).alias("payload"),
+    """Two rows: ``window_labels`` and ``window_datasets`` as JSON text.
+
+    All series share their windows, so the labels come from any one of them.
+    """
+    series = F.struct(F.col("category").alias("label"), F.col("points.count").alias("data"))
+    chart = _points(category_matrix(window_counts)).agg(
+        F.first("points").alias("points"), F.array_sort(F.collect_list(series)).alias("datasets")
+    )
+    return chart.select(
+        F.inline(
+            F.array(
+                F.struct(
+                    F.lit("window_labels").alias("name"),
+                    F.coalesce(F.to_json(_labels(F.col("points"))), F.lit("[]")).alias("payload"),
+                ),
+                F.struct(F.lit("window_datasets").alias("name"), F.to_json("datasets").alias("payload")),
+            )
         )
     )
-    datasets = series.agg(
-        F.array_sort(F.collect_list(F.struct(F.col("category").alias("label"), F.col("data").alias("data")))).alias("d")
-    ).select(F.lit("window_datasets").alias("name"), F.to_json("d").alias("payload"))
-    return labels.unionByName(datasets)
 
 
 def report_payload(

@@ -30,9 +30,9 @@ def standing_results(records: DataFrame, stopwords: DataFrame, window: str = "1
     """The four results over records that carry ``file_time`` (no watermark)."""
     ev = events.with_event_time(records)
     return {
-        "by_source": ranking.ranked(counts.source_counts(records), "headline_count", ["source"]),
+        "by_source": counts.source_counts(records),
         "by_window": counts.window_counts(ev, "category", window),
-        "keywords": ranking.ranked(keywords.keyword_counts(records, stopwords), "freq", ["word"]),
+        "keywords": keywords.keyword_counts(records, stopwords),
         "breaking": events.breaking_rows(ev),
     }
 
@@ -66,16 +66,16 @@ def backfill(spark: SparkSession, records: DataFrame, stopwords: DataFrame, out:
 
 
 def ingest_lines(lines: DataFrame, out: str, line_col: str = "line") -> dict[str, str]:
-    """Parse raw lines once; write typed records and quarantined lines as two tables."""
+    """Write typed records and quarantined lines as two tables.
+
+    Each table parses the lines for itself, so the parsed feed is never held in memory.
+    """
     keep = ["file_name", "line_no"]
-    parsed = parse_lines(lines, line_col, keep).persist()
-    try:
-        rec_path = f"{out.rstrip('/')}/records"
-        bad_path = f"{out.rstrip('/')}/quarantine"
-        write_parquet(parsed.where("is_object").select(*keep, *RECORD_FIELDS), rec_path)
-        write_parquet(parsed.where(~F.col("blank") & ~F.col("is_object")).select(*keep, line_col), bad_path)
-    finally:
-        parsed.unpersist()
+    parsed = parse_lines(lines, line_col, keep)
+    rec_path = f"{out.rstrip('/')}/records"
+    bad_path = f"{out.rstrip('/')}/quarantine"
+    write_parquet(parsed.where("is_object").select(*keep, *RECORD_FIELDS), rec_path)
+    write_parquet(parsed.where(~F.col("blank") & ~F.col("is_object")).select(*keep, line_col), bad_path)
     return {"records": rec_path, "quarantine": bad_path}
 
 
@@ -83,9 +83,10 @@ def write_snapshots(records: DataFrame, stopwords: DataFrame, root: str, trendin
     """Write the three report snapshots (CSV) the streaming application keeps."""
     results = standing_results(records, stopwords)
     base = root.rstrip("/")
-    write_csv_snapshot(results["by_source"], f"{base}/{SNAPSHOT_SOURCES}")
+    by_count = ranking.rank_order("headline_count", ["source"])
+    write_csv_snapshot(results["by_source"], f"{base}/{SNAPSHOT_SOURCES}", order=by_count)
     write_csv_snapshot(ranking.top_k(results["keywords"], trending_k, "freq", ["word"]), f"{base}/{SNAPSHOT_KEYWORDS}")
-    write_csv_snapshot(results["by_window"], f"{base}/{SNAPSHOT_WINDOWS}")
+    write_csv_snapshot(results["by_window"], f"{base}/{SNAPSHOT_WINDOWS}", one_part=False)
 
 
 def report_from_snapshots(spark: SparkSession, root: str, k_sources: int = 10, k_keywords: int = 15) -> DataFrame:

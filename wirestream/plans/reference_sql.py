@@ -203,8 +203,8 @@ REPORT_SUMMARY_SQL = (
 # Raw lines parsed strictly: a line is a record when, trimmed of white space,
 # it is exactly one JSON object. Text fields keep compact JSON for non-strings;
 # timestamps come from ISO-8601 text (UTC when zoneless) or integer epoch
-# seconds within years 1-9999.
-_ISO = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))?(Z|[+-]\d{2}:?\d{2})?$"
+# seconds within the timestamp range.
+_ISO = r"^(\d{4}-\d{2}-\d{2})(?:[T ](\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?))?(Z|[+-]\d{2}(?::?\d{2})?)?$"
 _LINES = (
     "(SELECT *, CASE WHEN obj THEN json_type(t, '$.timestamp') END AS ts_type,"
     " CASE WHEN obj THEN t->>'$.timestamp' END AS ts_text FROM"
@@ -218,8 +218,8 @@ _LINE_TS = (
     " CAST(timezone('UTC', try_cast(regexp_extract(ts_text, '" + _ISO + "', 1) || 'T' ||"
     " coalesce(nullif(regexp_extract(ts_text, '" + _ISO + "', 2), ''), '00:00:00') ||"
     " coalesce(nullif(regexp_extract(ts_text, '" + _ISO + "', 3), ''), 'Z') AS TIMESTAMPTZ)) AS TIMESTAMP)"
-    " WHEN ts_type IN ('BIGINT', 'UBIGINT') AND try_cast(ts_text AS BIGINT) BETWEEN -62135596800 AND 253402300799"
-    " THEN CAST(timezone('UTC', to_timestamp(CAST(ts_text AS BIGINT))) AS TIMESTAMP) END"
+    " WHEN ts_type IN ('BIGINT', 'UBIGINT') AND try_cast(ts_text AS BIGINT) BETWEEN -9223372036853 AND 9223372036853"
+    " THEN make_timestamp(CAST(ts_text AS BIGINT) * 1000000) END"
 )
 _LINE_FIELDS = (
     "CASE WHEN obj THEN t->>'$.id' END AS id, " + _LINE_TS + " AS \"timestamp\","

@@ -1,7 +1,8 @@
 """Snapshot and table writers.
 
-- ``write_csv_snapshot``: one CSV part file with a header, replacing the
-  previous snapshot; an empty result leaves the previous snapshot in place.
+- ``write_csv_snapshot``: a CSV folder with headers (one part file for short
+  rankings), replacing the previous snapshot; an empty result leaves the
+  previous snapshot in place.
 - ``write_parquet``: a Parquet folder, replacing earlier output.
 - ``append_batch``: idempotent append of one micro-batch's rows, as the
   ``batch_id=<n>`` partition of a Parquet folder. A replayed batch rewrites
@@ -15,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wirestream.sources.snapshots import CSV_OPTIONS
+from wirestream.sources.snapshots import CSV_OPTIONS, with_escaped_text
 
 
 def write_csv_snapshot(
@@ -23,19 +24,20 @@ def write_csv_snapshot(
     path: str,
     keep_previous_if_empty: bool = True,
     order: Sequence[Column] | None = None,
+    one_part: bool = True,
 ) -> bool:
-    """Replace the snapshot at ``path`` with ``df`` (one part file). Returns whether it wrote.
+    """Replace the snapshot at ``path`` with ``df``. Returns whether it wrote.
 
-    Snapshots are small results (a ranking, a top-k, closed windows), so one
-    part file is cheap. With ``order`` the rows are sorted inside that single
-    partition (no range-partitioning pass); otherwise they keep ``df``'s order.
+    A ranking is short and goes to one part file, which only the finished rows
+    reach. A result that grows with time (``one_part=False``) keeps the parts
+    it was computed in. With ``order`` the rows are sorted within each part.
     """
     if keep_previous_if_empty and df.isEmpty():
         return False
-    one = df.coalesce(1)
+    rows = with_escaped_text(df.repartition(1) if one_part else df)
     if order:
-        one = one.sortWithinPartitions(*order)
-    one.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        rows = rows.sortWithinPartitions(*order)
+    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return True
 
 

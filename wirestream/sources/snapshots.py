@@ -10,14 +10,18 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # Options shared by the CSV snapshot writer and reader: values round-trip
 # exactly (null is written as \N and stays null, "" stays "", surrounding
-# spaces survive) and timestamps keep microseconds and are written in UTC.
+# spaces survive, quotes are doubled) and timestamps keep microseconds and are
+# written in UTC. Text that begins with a backslash gets one more in the file,
+# so that the text \N is not taken for null.
 CSV_OPTIONS = {
     "header": "true",
     "nullValue": "\\N",
+    "escape": '"',
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timeZone": "UTC",
     "ignoreLeadingWhiteSpace": "false",
@@ -26,6 +30,20 @@ CSV_OPTIONS = {
 }
 
 
+def _text_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+
+
+def with_escaped_text(df: DataFrame) -> DataFrame:
+    """``df`` as its text stands in a CSV snapshot."""
+    return df.withColumns({c: F.regexp_replace(c, r"^\\", r"\\\\") for c in _text_columns(df)})
+
+
+def with_plain_text(df: DataFrame) -> DataFrame:
+    """Undo ``with_escaped_text``."""
+    return df.withColumns({c: F.regexp_replace(c, r"^\\", "") for c in _text_columns(df)})
+
+
 def is_missing(err: AnalysisException) -> bool:
     """Whether an error says that a path does not exist, or holds no data files yet."""
     return any(c in str(err) for c in ("PATH_NOT_FOUND", "Path does not exist", "UNABLE_TO_INFER_SCHEMA"))
@@ -45,7 +63,7 @@ def read_snapshot(spark: SparkSession, path: str, schema: StructType, fmt: str =
     """Typed snapshot at ``path``; empty with ``schema`` when the folder is missing."""
     try:
         if fmt == "csv":
-            return spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path)
+            return with_plain_text(spark.read.schema(schema).options(**CSV_OPTIONS).option("multiLine", "true").csv(path))
         return spark.read.schema(schema).format(fmt).load(path)
     except AnalysisException as err:
         if is_missing(err):

@@ -155,7 +155,8 @@ def snapshot_emitted(
     if emitted is None:
         return False
     emitted = emitted.drop("batch_id")
-    return write_csv_snapshot(emitted, snapshot_path, order=[F.col(c).asc_nulls_last() for c in order])
+    by_time = [F.col(c).asc_nulls_last() for c in order]
+    return write_csv_snapshot(emitted, snapshot_path, order=by_time, one_part=False)
 
 
 def emitted_rows_handler(
