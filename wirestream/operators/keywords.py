@@ -43,6 +43,20 @@ def keyword_counts(records: DataFrame, stopwords: DataFrame, by: Sequence[str] =
     return occ.groupBy(*by, "word").agg(F.count(F.lit(1)).alias("freq"))
 
 
+def keyword_pair_counts(records: DataFrame, stopwords: DataFrame, headline: str = "headline") -> DataFrame:
+    """``word_a, word_b, n_headlines``: how many headlines hold both keywords, ``word_a`` sorting first.
+
+    A word counts once per headline. Stopwords leave before the second word is
+    added, so they never multiply the pairs.
+    """
+    words = F.array_distinct(F.filter(headline_tokens(headline), lambda w: long_enough(w)))
+    first = records.select(words.alias("words")).select("words", F.explode("words").alias("word_a"))
+    first = drop_members(first, "word_a", stopwords, "word")
+    after = F.filter("words", lambda w: w > F.col("word_a"))
+    pairs = drop_members(first.select("word_a", F.explode(after).alias("word_b")), "word_b", stopwords, "word")
+    return pairs.groupBy("word_a", "word_b").agg(F.count(F.lit(1)).alias("n_headlines"))
+
+
 def windowed_keyword_counts(
     events: DataFrame,
     stopwords: DataFrame,

@@ -299,6 +299,14 @@ BACKFILL_COUNTS_SQL = (
 )
 
 # Result name -> reference SQL.
+TRENDING_KEYWORD_PAIRS_SQL = (
+    "WITH h AS (SELECT row_number() OVER () AS n, headline FROM feed_records),"
+    " t AS (SELECT DISTINCT n, unnest(regexp_extract_all(" + _LOWER + ", '[a-z]+')) AS word FROM h),"
+    " k AS (SELECT * FROM t WHERE length(word) > 2 AND word NOT IN (SELECT word FROM stopwords)) "
+    "SELECT a.word AS word_a, b.word AS word_b, count(*) AS n_headlines FROM k a JOIN k b ON a.n = b.n AND a.word < b.word"
+    " GROUP BY ALL ORDER BY n_headlines DESC, word_a, word_b LIMIT 30"
+)
+
 REFERENCE_SQL = {
     "source_counts": SOURCE_COUNTS_SQL,
     "window_category_counts": WINDOW_CATEGORY_COUNTS_SQL,
@@ -317,6 +325,7 @@ REFERENCE_SQL = {
     "breaking_marker_counts": BREAKING_MARKER_COUNTS_SQL,
     "keyword_first_seen": KEYWORD_FIRST_SEEN_SQL,
     "trending_keywords": TRENDING_KEYWORDS_SQL,
+    "trending_keyword_pairs": TRENDING_KEYWORD_PAIRS_SQL,
     "top_keywords": TOP_KEYWORDS_SQL,
     "top_sources": TOP_SOURCES_SQL,
     "top_keywords_per_category": TOP_KEYWORDS_PER_CATEGORY_SQL,

@@ -137,6 +137,12 @@ def trending_keywords(spark: SparkSession, root: str, k: int = TRENDING_K) -> Da
     return ranking.top_k(keyword_counts(spark, root), k, "freq", ["word"])
 
 
+def trending_keyword_pairs(spark: SparkSession, root: str, k: int = TRENDING_K) -> DataFrame:
+    """The ``k`` pairs of keywords that most often share a headline: topics rather than single words."""
+    pairs = keywords.keyword_pair_counts(tables.records(spark, root), tables.stopwords(spark, root))
+    return ranking.top_k(pairs, k, "n_headlines", ["word_a", "word_b"])
+
+
 def top_keywords(spark: SparkSession, root: str, k: int = REPORT_KEYWORDS_K) -> DataFrame:
     """The report's keyword chart: the first ``k`` of the trending list."""
     return trending_keywords(spark, root, k)
