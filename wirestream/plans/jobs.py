@@ -14,6 +14,7 @@ from wirestream.operators import counts, events, keywords, ranking, report
 from wirestream.plans import tables
 from wirestream.schemas import BY_SOURCE_SCHEMA, BY_WINDOW_SCHEMA, KEYWORDS_SCHEMA, RECORD_FIELDS
 from wirestream.session import work_root
+from wirestream.sinks.feed_files import read_feed_files, write_feed_files
 from wirestream.sinks.snapshots import write_csv_snapshot, write_parquet
 from wirestream.sources.lines import parse_lines
 from wirestream.sources.snapshots import read_snapshot
@@ -132,3 +133,10 @@ def ingest_job(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     """Ingest the raw lines into a typed table and a quarantine table; return the typed table."""
     paths = ingest_lines(tables.lines(spark, root), _out(spark, out, "ingest"))
     return spark.read.parquet(paths["records"])
+
+
+def replay_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the feed table back out as feed files, ready to be streamed again; return what they hold."""
+    path = _out(spark, out, "replay")
+    write_feed_files(tables.records(spark, root), f"{path}/feed", f"{work_root(spark, 'replay-staging')}")
+    return read_feed_files(spark, f"{path}/feed")
