@@ -61,10 +61,10 @@ def test_packing_round_trip(spark, work, tokenizer):
 def test_language_of_known_and_unknown_words(spark, work):
     rows = [(i, "the wind and the rain", "en") for i in range(5)] + [(i, "der Wind und die Wolken", "de") for i in range(5, 10)] + [(11, None, "en"), (12, "lost", None)]
     model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"), work)
-    docs = spark.createDataFrame([(1, "the rain", 5.0), (2, "Wolkenwind", 5.0), (3, None, 5.0), (4, "12 - 7", 5.0), (5, "", 5.0)], "doc_id long, text string, score double")
+    docs = spark.createDataFrame([(1, "the rain", 5.0), (2, "Wolkenwind", 5.0), (3, None, 5.0), (4, "12 - 7", 5.0), (5, "", 5.0), (6, "½ 3²", 5.0)], "doc_id long, text string, score double")
     got = {r.doc_id: (r.lang_pred, r.score) for r in language.identify(docs, model).collect()}
     assert (got[1][0], got[2][0]) == ("en", "de") and all(0 < got[i][1] <= 1 for i in (1, 2))
-    assert got[3] == got[4] == got[5] == ("und", 0.0)
+    assert got[3] == got[4] == got[5] == got[6] == ("und", 0.0)
     empty = language.train(spark.createDataFrame([], "doc_id long, text string, lang string"), work)
     assert {r.lang_pred for r in language.identify(docs, empty).collect()} == {"und"}
 

@@ -106,7 +106,8 @@ def identify(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
             out = []
             for text in texts:
                 words = LETTERS.findall((text or "").lower())
-                if not words or not m.languages:
+                # Fractions and raised digits match like letters.
+                if not m.languages or not any(c.isalpha() for w in words for c in w):
                     out.append((UNDETERMINED, 0.0))
                     continue
                 total = rows.rows(words).sum(axis=0)
