@@ -73,17 +73,17 @@ def test_simhash_of_odd_texts(spark, work):
 
 
 def removed_by_brute_force(docs, min_words):
-    """Lines in any run of ``min_words`` words that also stands, without overlap, at an earlier place."""
-    lines = [(d, n, x.strip()) for d, text in sorted(docs) for n, x in enumerate((text or "").split("\n")) if x.split()]
+    """Words in any run of ``min_words`` words that also stands, without overlap, at an earlier place."""
+    words = [(d, n, x) for d, text in sorted(docs) for n, x in enumerate(text.split())]
     out = set()
-    for i in range(len(lines)):
+    for i in range(len(words) - min_words + 1):
+        run = words[i : i + min_words]
         for j in range(i):
-            n = 0
-            while i + n < len(lines) and lines[i + n][0] == lines[i][0] and lines[j + n][0] == lines[j][0] and lines[i + n][2] == lines[j + n][2]:
-                n += 1
-                same = lines[i][0] == lines[j][0]
-                if sum(len(x[2].split()) for x in lines[i : i + n]) >= min_words and (not same or j + n <= i):
-                    out |= {x[:2] for x in lines[i : i + n]}
+            earlier = words[j : j + min_words]
+            whole = run[0][0] == run[-1][0] and earlier[0][0] == earlier[-1][0]
+            if whole and [x[2] for x in run] == [x[2] for x in earlier] and (run[0][0] != earlier[0][0] or j + min_words <= i):
+                out |= {x[:2] for x in run}
+                break
     return out
 
 
@@ -93,11 +93,23 @@ def test_repeated_lines_equal_brute_force(spark, work, seed):
     pool = [" ".join(rng.choices(WORDS, k=rng.randint(1, 6))) for _ in range(5)] + ["", "  "]
     docs = [(i, "\n".join(rng.choices(pool, k=rng.randint(1, 9)))) for i in range(14)]
     got = drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), work, min_words=9).collect()
-    found = {(r.doc_id, n) for r in got for n in r.removed}
+    found = {(r.doc_id, n) for r in got for span in r.removed for n in range(*span)}
     assert found == removed_by_brute_force(docs, 9)
     for r in got:
-        lines = dict(docs)[r.doc_id].split("\n")
-        assert r.text == "\n".join(x for n, x in enumerate(lines) if n not in r.removed)
+        text = dict(docs)[r.doc_id]
+        assert r.text.split() == [x for n, x in enumerate(text.split()) if (r.doc_id, n) not in found]
+        assert r.removed or r.text == text
+
+
+def test_passages_inside_lines_are_found(spark, work):
+    rng = random.Random(4)
+    text = lambda n, words=WORDS: " ".join(rng.choices(words, k=n))
+    passages = [text(n) for n in (49, 50, 51, 120)] + [text(60, ["amber"]), text(60, ["birch"])]
+    own = [(text(9), text(9)) for _ in range(2 * len(passages))]
+    docs = [(i, f"{a}\n{a} {passages[i // 2]} {b}\n{b}") for i, (a, b) in enumerate(own)]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame(docs, "doc_id long, text string"), work).collect()}
+    cut = {i: f"{a}\n{a} {b}\n{b}" for i, (a, b) in enumerate(own) if i % 2 and i > 1}
+    assert got == dict(docs) | cut
 
 
 def test_line_dedup_of_odd_rows(spark, work):

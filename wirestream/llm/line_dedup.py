@@ -1,127 +1,110 @@
-"""Repeated runs of lines across a corpus, found with a suffix array of line ids.
-
-The corpus is a sequence of line ids. Prefix doubling sorts its suffixes: from
-the ranks of all runs of n lines it gets those of runs of 2n lines, by sorting
-pairs of ranks. Runs that occur once drop out at every step, so the work follows
-the repeated text.
-
-Suffixes that agree on their first lines are neighbours in that order, and form
-an interval. For every place where a run of repeated lines reaches
-``min_words`` words, the interval of its shortest such run is looked up by two
-ranks that overlap to the run's length; every member of the interval after the
-first is a later copy. Together these runs cover each maximal repeated run.
+"""Repeated passages across a corpus, found word by word wherever they begin and end.
+
+Windows of ``min_words`` words with equal words are neighbours in the corpus's
+suffix order. Every member of such a group after the first is a later copy, and
+together these windows cover each maximal repeated passage.
+
+Most windows occur once, so only those around repeated anchors are compared. An
+anchor is a short run of words whose place depends only on the words from there
+on. Every window holds one, and equal windows hold equal anchors.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirestream.llm.storage import Workspace
 
 DOC = ["id", "version"]
+SPACES = " \t\n\r\f\v"
+ANCHOR_WORDS = 8
+MARKED = 8  # one word in about so many begins an anchor; a power of two
+
+
+def _trimmed(text: Column | str) -> Column:
+    return F.btrim(text, F.lit(SPACES))
+
 
+def _words(text: Column | str) -> Column:
+    return F.split(_trimmed(text), r"\s+")
 
-def corpus_lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``id, version, line_no, k, a, b, words`` for each line with words.
 
-    ``k`` numbers them within the document; ``a`` and ``b`` identify the line's
-    text by 128 bits. ``version`` tells apart texts that share an id.
+def _anchors(texts: DataFrame, size: int, min_words: int) -> DataFrame:
+    """``id, version, at, anchor`` for runs of ``size`` words, at least one in every window.
+
+    They begin at marked words, and at every word from which on no word is
+    marked for as long as an anchor that begins there still fits the window.
+    """
+    room = min_words - size + 1
+    marked = F.transform("words", lambda w, i: F.when(F.xxhash64(w).bitwiseAND(F.lit(MARKED - 1)) == 0, i))
+    marks = texts.select(*DOC, _words("text").alias("words")).select(*DOC, "words", F.array_compact(marked).alias("marks"))
+    bounds = marks.select(*DOC, "words", "marks", F.concat(F.array(F.lit(-1)), "marks", F.array(F.size("words"))).alias("bounds"))
+    before = lambda i: F.get("bounds", i - 1)
+    gaps = F.transform("bounds", lambda b, i: F.when(b - before(i) > room, F.sequence(before(i) + 1, b - room)))
+    fitting = F.filter("marks", lambda m: m <= F.size("words") - size)
+    starts = bounds.select(*DOC, "words", F.concat(fitting, F.flatten(F.array_compact(gaps))).alias("starts"))
+    anchors = F.transform("starts", lambda s: F.struct(s.alias("at"), F.xxhash64(F.slice("words", s + 1, size)).alias("anchor")))
+    # Spark would filter by the array of a plain inline first, and split the text anew for every word.
+    long_enough = F.when(F.size("words") >= min_words, anchors)
+    return starts.select(*DOC, F.inline_outer(long_enough)).where("at is not null")
+
+
+def _windows(texts: DataFrame, places: DataFrame, size: int, min_words: int) -> DataFrame:
+    """``id, version, start, a, b`` for the windows around anchors at ``places``; ``a`` and ``b`` identify their words."""
+    hashed = texts.join(places, DOC).select(*DOC, "places", F.transform(_words("text"), lambda w: F.xxhash64(w)).alias("words"))
+    first = lambda p, i: F.greatest(F.lit(0), p - (min_words - size), F.get("places", i - 1) + 1)
+    last = lambda p: F.least(p, F.size("words") - min_words)
+    near = F.transform("places", lambda p, i: F.when(first(p, i) <= last(p), F.sequence(first(p, i), last(p))))
+    starts = hashed.select(*DOC, "words", F.flatten(F.array_compact(near)).alias("starts"))
+    window = lambda s: F.slice("words", s + 1, min_words)
+    windows = F.transform("starts", lambda s: F.struct(s.alias("start"), F.xxhash64(window(s)).alias("a"), F.hash(window(s)).alias("b")))
+    return starts.select(*DOC, F.inline_outer(windows)).where("start is not null")
+
+
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
+    """``id, version, removed``: for each document with later copies, their spans of words in order.
+
+    ``version`` tells apart texts that share an id.
     """
-    lines = F.split(F.col(text_col), "\n")
-    described = F.transform(
-        lines,
-        lambda line, i: F.struct(
-            i.alias("line_no"),
-            F.xxhash64(F.trim(line)).alias("a"),
-            F.xxhash64(F.lit("b"), F.trim(line)).alias("b"),
-            F.regexp_count(line, F.lit(r"\S+")).alias("words"),
-        ),
-    )
-    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), described.alias("lines"))
-    kept = F.filter("lines", lambda x: x["words"] > 0)
-    return rows.select("id", "version", F.posexplode(kept).alias("k", "line")).select("id", "version", "k", "line.*")
-
-
-def _ranked(runs: DataFrame, key: list[str], work: Workspace) -> DataFrame:
-    """Replace the key of runs that occur more than once by its rank in sort order; drop the others."""
-    repeated = runs.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    ranks = work.save(repeated.orderBy(*key).withColumn("rank", F.monotonically_increasing_id()), "ranks")
-    return runs.join(ranks, key).drop(*key)
-
-
-def _seeds(lines: DataFrame, min_words: int) -> DataFrame:
-    """Shortest runs of repeated lines with ``min_words`` words: from each line on, and up to each line."""
-    in_doc = Window.partitionBy(*DOC).orderBy("k")
-    runs = lines.withColumn("island", F.col("k") - F.row_number().over(in_doc))
-    in_run = Window.partitionBy(*DOC, "island")
-    upto = F.sum("words").over(in_run.orderBy("k").rowsBetween(Window.unboundedPreceding, 0))
-    runs = runs.withColumn("upto", upto).withColumn("before", F.col("upto") - F.col("words"))
-    ahead = in_run.orderBy("before").rangeBetween(0, min_words - 1)
-    back = in_run.orderBy("upto").rangeBetween(-(min_words - 1), 0)
-    found = runs.select(
-        *DOC,
-        "k",
-        F.when(F.max("upto").over(ahead) - F.col("before") >= min_words, F.count("*").over(ahead)).alias("ahead"),
-        F.when(F.col("upto") - F.min("before").over(back) >= min_words, F.count("*").over(back)).alias("back"),
-    )
-    forward = found.where("ahead is not null").select(*DOC, F.col("k").alias("start"), F.col("ahead").alias("length"))
-    backward = found.where("back is not null").select(*DOC, (F.col("k") - F.col("back") + 1).alias("start"), F.col("back").alias("length"))
-    return forward.union(backward).distinct()
-
-
-def _later_copies(seeds: DataFrame, ranks: DataFrame, size: int) -> DataFrame:
-    """Seeds of ``size`` to ``2 * size - 1`` lines that an earlier place also has."""
-    head = ranks.select(*DOC, F.col("k").alias("start"), F.col("rank").alias("head"))
-    tail = ranks.select(*DOC, F.col("k").alias("tail_at"), F.col("rank").alias("tail"))
-    here = seeds.where(F.col("length").between(size, 2 * size - 1)).withColumn("tail_at", F.col("start") + F.col("length") - size)
-    placed = here.join(head, [*DOC, "start"]).join(tail, [*DOC, "tail_at"])
-    interval = ["length", "head", "tail"]
-    first = placed.groupBy(*interval).agg(F.min(F.struct(*DOC, "start")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
+    size = min(ANCHOR_WORDS, (min_words + 1) // 2)
+    anchors = _anchors(texts, size, min_words).withColumn("n", F.count("*").over(Window.partitionBy("anchor")))
+    places = anchors.where("n > 1").groupBy(*DOC).agg(F.array_sort(F.collect_set("at")).alias("places"))
+
+    first = F.min(F.struct(*DOC, "start")).over(Window.partitionBy("a", "b"))
+    windows = _windows(texts, places, size, min_words).withColumn("first", first)
     same = (F.col("id") == F.col("first.id")) & (F.col("version") == F.col("first.version"))
-    # A run that overlaps its own first copy is part of it.
-    later = placed.join(first, interval).where(~same | (F.col("start") >= F.col("first.start") + F.col("length")))
-    return later.select(*DOC, "start", "length")
-
-
-def repeated_lines(docs: DataFrame, work: Workspace, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
-    """``id, version, removed``: for each document with later copies, the sorted numbers (from 0) of their lines."""
-    lines = work.save(corpus_lines(docs, id_col, text_col), "lines")
-    runs = work.save(_ranked(lines, ["a", "b"], work).dropDuplicates([*DOC, "k"]), "runs")
-    seeds = work.save(_seeds(runs, min_words), "seeds")
-    longest = seeds.agg(F.max("length")).first()[0] or 0
-    size, ranks, later = 1, runs.select(*DOC, "k", "rank"), []
-    while size <= longest:
-        later.append(work.save(_later_copies(seeds, ranks, size), "copies"))
-        if 2 * size <= longest:
-            ahead = ranks.select(*DOC, (F.col("k") - size).alias("k"), F.col("rank").alias("next"))
-            pairs = ranks.withColumnRenamed("rank", "this").join(ahead, [*DOC, "k"])
-            ranks = work.save(_ranked(pairs, ["this", "next"], work), "doubled")
-        size *= 2
-    if not later:
-        return runs.select(*DOC, F.array("line_no").alias("removed")).limit(0)
-    covered = reduce(DataFrame.union, later).select(*DOC, F.explode(F.expr("sequence(start, start + length - 1)")).alias("k"))
-    numbers = runs.select(*DOC, F.col("k").cast("bigint").alias("k"), "line_no").join(covered.distinct(), [*DOC, "k"])
-    return numbers.groupBy(*DOC).agg(F.sort_array(F.collect_list("line_no")).alias("removed"))
+    # A window that overlaps its own first copy is part of it.
+    later = windows.where(~same | (F.col("start") >= F.col("first.start") + min_words))
+    starts = later.groupBy(*DOC).agg(F.array_sort(F.collect_set("start")).alias("starts"))
+    apart = lambda a, b: F.coalesce(b - a > min_words, F.lit(True))
+    begins = F.filter("starts", lambda s, i: apart(F.get("starts", i - 1), s))
+    ends = F.transform(F.filter("starts", lambda s, i: apart(s, F.get("starts", i + 1))), lambda s: s + min_words)
+    return starts.select(*DOC, F.zip_with(begins, ends, lambda b, e: F.struct(b.alias("start"), e.alias("end"))).alias("removed"))
 
 
 def drop_repeated_lines(docs: DataFrame, work: Workspace, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
-    """``docs`` without later copies of repeated line runs, and ``removed`` with the line numbers taken out.
-
-    A run is repeated if it has at least ``min_words`` words and all its lines
-    also follow each other at an earlier place: in a document with a smaller id
-    or further up in the same one. Lines are compared without spaces at their
-    ends; lines without words neither match nor separate. The first copy stays.
-    Null texts and rows with a null id stay as they are, repeated rows of one
-    id are treated alike, and a column named ``removed`` is replaced.
+    """``docs`` without later copies of repeated passages, and ``removed`` with the spans of words taken out.
+
+    A passage is repeated if it has at least ``min_words`` words and they also
+    follow each other at an earlier place: in a document with a smaller id or
+    further up in the same one. It may begin and end anywhere in a line; only
+    words are compared, not the spaces and line breaks between them. The first
+    copy stays. Spans count words from 0 and exclude their ``end``.
+
+    Texts that lose a passage also lose spaces at their ends. Null texts and
+    rows with a null id stay as they are, repeated rows of one id are treated
+    alike, and a column named ``removed`` is replaced.
     """
-    found = work.save(repeated_lines(docs, work, id_col, text_col, min_words), "removed")
+    found = work.save(repeated_passages(docs, id_col, text_col, min_words), "removed")
     found = found.withColumnsRenamed({"id": "__id", "version": "__version", "removed": "__removed"})
     joined = docs.join(found, (docs[id_col] == F.col("__id")) & (F.xxhash64(docs[text_col]) == F.col("__version")), "left")
-    lines = joined.withColumn("__lines", F.when(F.col("__removed").isNotNull(), F.split(text_col, "\n")))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("__lines") - 1), F.col("__removed"))
-    text = F.when(F.col("__removed").isNull(), F.col(text_col)).otherwise(F.array_join(F.transform(kept, lambda i: F.get("__lines", i)), "\n"))
+    # Each word with the spaces after it.
+    words = joined.withColumn("__words", F.when(F.col("__removed").isNotNull(), F.split(_trimmed(text_col), r"(?<=\s)(?=\S)")))
+    stops = F.concat(F.transform("__removed", lambda r: r["start"]), F.array(F.size("__words")))
+    begin = lambda i: F.coalesce(F.get("__removed", i - 1)["end"], F.lit(0))
+    kept = F.flatten(F.transform(stops, lambda stop, i: F.slice("__words", begin(i) + 1, stop - begin(i))))
+    text = F.when(F.col("__removed").isNull(), F.col(text_col)).otherwise(_trimmed(F.array_join(kept, "")))
     out = [text.alias(c) if c == text_col else F.col(c) for c in docs.columns if c != "removed"]
-    return lines.select(*out, F.coalesce("__removed", F.array().cast("array<int>")).alias("removed"))
+    return words.select(*out, F.coalesce("__removed", F.array().cast("array<struct<start:int,end:int>>")).alias("removed"))
