@@ -127,3 +127,18 @@ def test_benchmark_items_in_long_texts(spark):
     docs += [(50, text(900)), (51, None), (52, ""), (53, items[3][1].split(". ")[0])]
     found = find_contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(20)]
+
+
+def test_benchmark_items_with_one_changed_word(spark):
+    rng = random.Random(7)
+    words = [a + b for a in ("ka", "lo", "mi", "nu", "pe") for b in ("ra", "st", "ven", "dol", "qui", "zor")]
+    text = lambda n: " ".join(rng.choices(words, k=n))
+    items = [(i, f"{text(40)}. {text(4 + i % 5)}.") for i in range(20)]
+    docs = []
+    for i, item in items:
+        question, answer = item.split(". ")
+        changed = answer.split()
+        changed[i % len(changed)] = "changed"
+        docs += [(i, f"{text(90)} {question}. {' '.join(changed)}. {text(90)}"), (100 + i, f"{text(90)} {question}. {'other ' * 9} {text(90)}")]
+    found = find_contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(20)]

@@ -5,8 +5,10 @@ of items, each with the largest weight a word has in it. Every passage of every
 document is a query. The block maxima of its words bound the score of all items
 in a block, so whole blocks are skipped if their bound stays under the
 threshold; items in the other blocks are scored exactly. Every item above the
-threshold is then checked: enough of the word shingles of its question and of
-its answer must stand in the passage.
+threshold is then checked: enough of the word shingles of its question, or of
+the whole item, must stand in the passage, and so must its answer. One changed
+word breaks most shingles of a short answer, so its words may instead follow in
+order beside the question.
 
 Scores are divided by the item's score for its own text, so 1 means that the
 passage holds every word of the item.
@@ -42,7 +44,7 @@ class BlockMaxIndex:
     block_ids: np.ndarray
     block_max: np.ndarray
     postings: list[tuple[np.ndarray, np.ndarray, np.ndarray]]  # of each block: its items' terms, weights and first places
-    items: list[tuple[int, list[tuple[int, ...]], list[tuple[int, ...]]]]  # id, shingles of question and answer
+    items: list[tuple[int, list[int], list[int], list[list[tuple[int, ...]]]]]  # id, words of question and answer, shingles of both and of the whole
     longest: int
 
 
@@ -51,6 +53,24 @@ def shingles(ids: list[int], size: int) -> list[tuple[int, ...]]:
     return list({tuple(ids[i : i + size]) for i in range(max(1, len(ids) - size + 1))}) if ids else []
 
 
+def words_in_order(passage: list[int], question: list[int], answer: list[int], size: int) -> float:
+    """Share of the answer's words that stand in order where the question's shingles place the answer."""
+    starts: dict[tuple[int, ...], list[int]] = {}
+    for i in range(len(question) - size + 1):
+        starts.setdefault(tuple(question[i : i + size]), []).append(i)
+    ends = Counter(p - i + len(question) for p in range(len(passage)) for i in starts.get(tuple(passage[p : p + size]), ()))
+    if not ends:
+        return 0.0
+    end = ends.most_common(1)[0][0]
+    row = [0] * (len(answer) + 1)  # longest common subsequence with each start of the answer
+    for word in passage[max(0, end - size) : end + len(answer) + size]:
+        last = row
+        row = [0]
+        for n, own in enumerate(answer):
+            row.append(last[n] + 1 if own == word else max(row[n], last[n + 1]))
+    return row[-1] / len(answer)
+
+
 def build_index(items: list[tuple[int, str]], shingle: int) -> BlockMaxIndex | None:
     """The index of the items that have words; the last sentence of an item is its answer."""
     parsed = []
@@ -93,7 +113,7 @@ def build_index(items: list[tuple[int, str]], shingle: int) -> BlockMaxIndex | N
             (np.concatenate(item_terms[n : n + BLOCK]), np.concatenate(item_weights[n : n + BLOCK]), np.cumsum([0, *map(len, item_terms[n : n + BLOCK - 1])])[: len(item_terms[n : n + BLOCK])])
             for n in range(0, len(parsed), BLOCK)
         ],
-        [(item, shingles(ids(q), shingle), shingles(ids(a), shingle)) for item, q, a, _ in parsed],
+        [(item, ids(q), ids(a), [shingles(ids(x), shingle) for x in (q, a, q + a)]) for item, q, a, _ in parsed],
         len(parsed[-1][3]),
     )
 
@@ -144,9 +164,14 @@ def search(index: BlockMaxIndex, text: str | None, threshold: float, overlap: fl
             if runs is None:
                 listed = window.tolist()
                 runs = {size: {tuple(listed[i : i + size]) for i in range(len(listed) - size + 1)} for size in range(1, shingle + 1)}
-            item, question, answer = index.items[block * BLOCK + n]
-            q, a = (sum(s in runs[len(s)] for s in part) / len(part) for part in (question, answer))
-            if q >= overlap and a >= overlap and (item not in found or score > found[item][1]):
+            item, question, answer, parts = index.items[block * BLOCK + n]
+            q, a, whole = (sum(s in runs[len(s)] for s in part) / len(part) for part in parts)
+            q = max(q, whole)
+            if q >= overlap > a:
+                a = words_in_order(listed, question, answer, min(shingle, len(question)))
+            # An answer of one or two words is another one if a word differs.
+            enough = min(overlap, 1 - 1 / len(answer)) if len(answer) > 2 else overlap
+            if q >= overlap and a >= enough and (item not in found or score > found[item][1]):
                 found[item] = (item, score, q, a, half * step)
     return list(found.values())
 
@@ -164,7 +189,8 @@ def find_contaminated(
 ) -> DataFrame:
     """One row per document and benchmark item in it: both ids, ``score``, the two overlaps and ``first_word``.
 
-    ``first_word`` is where the passage starts. Documents without a match give
+    ``first_word`` is where the passage starts, ``question_overlap`` that of the
+    whole item if it is larger. Documents without a match give
     no row. Null and empty texts match nothing, on either side; a repeated
     document or item gives its rows each time; other columns are ignored.
     """
