@@ -7,7 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirestream.llm import decontamination, embeddings, language, licenses, line_dedup, packing, simhash, toxicity, url_rules
+from wirestream.llm import (
+    collocations,
+    decontamination,
+    embeddings,
+    language,
+    licenses,
+    line_dedup,
+    manifest,
+    packing,
+    quality,
+    simhash,
+    toxicity,
+    url_rules,
+)
 from wirestream.llm.storage import Workspace
 
 SEQUENCE_TOKENS = 2048
@@ -104,3 +117,29 @@ def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings of one label with a cosine of 0.93 or more; the smallest id of each is kept."""
     found = embeddings.near_embeddings(spark.read.parquet(f"{root}/embeddings.parquet"), Workspace(spark, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of every document, learned from the labels that are not held out."""
+    work = Workspace(spark, "quality")
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{root}/labels.parquet").where(~held_out()).select("doc_id", "quality")
+    measured = work.save(quality.measure(docs), "measured")
+    scored = quality.score(measured, quality.train(measured.join(labels, "doc_id")))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two or three words."""
+    return collocations.collocations(spark.read.parquet(f"{root}/documents.parquet"), Workspace(spark, "collocations"))
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """A Merkle tree over all documents, checked against a copy in which every seventh length is one too high."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    copy = [F.when(altered, F.col(c) + 1).otherwise(F.col(c)) if c == "n_chars" else F.col(c) for c in columns]
+    leaf = manifest.row_digest([F.col(c) for c in columns])
+    claim = F.when(altered, manifest.row_digest(copy)).otherwise(leaf)
+    return manifest.prove(docs.select("doc_id", "lang", leaf.alias("leaf"), claim.alias("claim")), Workspace(spark, "manifest"))
