@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from wirestream.plans.jobs import report_from_snapshots
 from wirestream.sinks.live import LiveTable
 from wirestream.streaming.app import FeedApp
-from wirestream.streaming.jobs import merged_keyword_table, watermark_audit
+from wirestream.streaming.jobs import cadence_report, console_view, merged_keyword_table, processing_time_rows, run_over_failure, watermark_audit
+from wirestream.streaming.queries import QueryFailure
 from wirestream.streaming.upsert import MergedCounts
 
 DAY = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -165,3 +166,73 @@ def test_report_reads_the_applications_snapshots(spark, scratch, stopwords):
     assert got["window_labels"] == '["00:00","00:01","00:03"]'
     assert got["window_datasets"] == '[{"label":"a","data":[3,2,0]},{"label":"b","data":[0,0,1]}]'
     assert got["source_labels"] == '["Wire"," wire"]' and got["source_counts"] == "[6,2]"
+
+
+def test_a_failed_query_stops_all_and_loses_nothing(spark, scratch, stopwords):
+    write_feed(f"{scratch}/feed", SCRIPT)
+    once = FeedApp(spark, f"{scratch}/feed", stopwords, f"{scratch}/o1", f"{scratch}/c1")
+    once.run_available()
+
+    def fail(result, batch_id):
+        if (result, batch_id) == ("keywords", 2):
+            raise OSError("the disk is full")
+
+    app = lambda **kwargs: FeedApp(spark, f"{scratch}/feed", stopwords, f"{scratch}/o2", f"{scratch}/c2", **kwargs)
+    failing = app(before_batch=fail)
+    resumed = app()
+    report = {r["result"]: (r["first_end"], r["n_rows"]) for r in run_over_failure(failing, resumed).collect()}
+    assert report == {"by_source": ("stopped", 2), "by_window": ("stopped", 3), "keywords": ("failed", 2), "breaking": ("stopped", 5)}
+    assert not any(q.isActive for q in failing.running)
+    for result in ("source_counts", "window_counts", "keyword_counts", "breaking"):
+        assert sorted(getattr(resumed, result)().collect()) == sorted(getattr(once, result)().collect())
+
+
+def test_the_failures_own_message_reaches_the_caller(spark, scratch, stopwords):
+    write_feed(f"{scratch}/feed", SCRIPT[:1])
+
+    def fail(result, batch_id):
+        if result == "breaking":
+            raise OSError("the disk is full")
+
+    app = FeedApp(spark, f"{scratch}/feed", stopwords, f"{scratch}/out", f"{scratch}/ck", before_batch=fail)
+    app.start_live(["by_source", "breaking"])
+    with pytest.raises(QueryFailure, match="the disk is full") as failure:
+        app.await_live()
+    assert list(failure.value.errors) == ["breaking"]
+
+
+def test_stop_ends_all_live_queries_together(spark, scratch, stopwords):
+    write_feed(f"{scratch}/feed", SCRIPT)
+    app = FeedApp(spark, f"{scratch}/feed", stopwords, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=None)
+    queries = app.start_live(["by_source", "by_window"])
+    for q in queries:
+        q.processAllAvailable()
+    assert all(q.isActive for q in queries)
+    app.stop()
+    assert not any(q.isActive for q in queries)
+    assert _windows(app.window_snapshot()) == _windows(app.window_counts())
+
+
+def test_cadence_report_counts_every_batch(spark, scratch, stopwords):
+    write_feed(f"{scratch}/feed", SCRIPT)
+    rows = cadence_report(spark, f"{scratch}/feed", stopwords, f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=3).collect()
+    assert sorted(tuple(r) for r in rows) == [(r, f"{5 if r in ('breaking', 'by_source') else 10} seconds", 2, 8) for r in ("breaking", "by_source", "by_window", "keywords")]
+
+
+def test_console_shows_the_ranking_and_breaking_rows(spark, scratch, capfd):
+    write_feed(f"{scratch}/feed", SCRIPT)
+    top = console_view(spark, f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ck", rows=1)
+    shown = capfd.readouterr().out
+    assert [tuple(r) for r in top.collect()] == [("Wire", 6)]
+    assert "|Wire  |6             |" in shown and "| wire |2             |" in shown
+    assert "Wire | b | BREAKING: item 1 0" in shown and "plain item" not in shown
+
+
+def test_missing_timestamps_take_the_time_of_their_batch(spark, scratch):
+    write_feed(f"{scratch}/feed", SCRIPT[:1])
+    with open(f"{scratch}/feed/batch_0000.json", "a", encoding="utf-8") as f:
+        f.write('{"id": "x"}\n{"id": "y", "timestamp": null}\n')
+    before = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    rows = {r["id"]: r for r in processing_time_rows(spark, f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ck").collect()}
+    assert before - dt.timedelta(seconds=1) <= rows["x"]["event_time"] == rows["y"]["event_time"] <= dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    assert all(r["event_time"] == r["timestamp"] for key, r in rows.items() if key not in "xy")

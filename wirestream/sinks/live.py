@@ -11,6 +11,8 @@ result again.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,11 +87,19 @@ class StateTable:
     while a query runs it trails the batch in progress by one.
     """
 
-    def __init__(self, spark: SparkSession, name: str, checkpoint: str, rename: dict[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        checkpoint: str,
+        rename: dict[str, str] | None = None,
+        parts: Sequence[str] = ("key.*", "value.*"),
+    ):
         self.spark = spark
         self.name = name
         self.checkpoint = checkpoint
         self.rename = dict(rename or {})
+        self.parts = parts
 
     def read(self, batch_id: int | None = None) -> DataFrame:
         """The state after ``batch_id`` (default: the latest committed batch)."""
@@ -100,7 +110,7 @@ class StateTable:
         reader = self.spark.read.format("statestore")
         if batch_id is not None:
             reader = reader.option("batchId", int(batch_id))
-        state = reader.load(self.checkpoint).select("key.*", "value.*")
+        state = reader.load(self.checkpoint).select(*self.parts)
         for old, new in self.rename.items():
             state = state.withColumnRenamed(old, new)
         return state

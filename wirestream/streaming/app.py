@@ -26,7 +26,7 @@ folder and returns; ``start_live`` keeps running on the refresh cadence
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -88,6 +88,7 @@ class FeedApp:
         console: bool = False,
         fallback: Column | str = "file_time",
         name_prefix: str = "",
+        before_batch: Callable[[str, int], None] | None = None,
     ):
         self.spark = spark
         self.feed_folder = feed_folder
@@ -102,6 +103,8 @@ class FeedApp:
         self.console = console
         self.fallback = fallback
         self.prefix = name_prefix
+        # Called with the result and the batch before it is stored; an error it raises ends that query.
+        self.before_batch = before_batch
         self.running: list[StreamingQuery] = []
         self.source_table = LiveTable(spark, f"{name_prefix}by_source_live", f"{self.out}/by_source_table")
         self.trending_table = LiveTable(spark, f"{name_prefix}trending_live", f"{self.out}/trending_table")
@@ -129,8 +132,6 @@ class FeedApp:
     # -- queries --------------------------------------------------------------
 
     def _start(self, which: str, trigger: dict) -> StreamingQuery:
-        ck = f"{self.ck}/{which}"
-        name = f"{self.prefix}{which}"
         if which == "by_source":
             handler = Q.running_table_handler(
                 "headline_count",
@@ -139,8 +140,8 @@ class FeedApp:
                 snapshot_path=self.path("by_source"),
                 console_rows=20 if self.console else None,
             )
-            return Q.start_query(Q.running_source_counts(self.records()), name, ck, handler, "complete", trigger)
-        if which == "keywords":
+            result, mode = Q.running_source_counts(self.records()), "complete"
+        elif which == "keywords":
             handler = Q.rising_top_k_handler(
                 "freq",
                 ["word"],
@@ -149,20 +150,27 @@ class FeedApp:
                 snapshot_path=self.path("trending_keywords"),
                 state=self.keyword_table,
             )
-            return Q.start_query(Q.running_keyword_counts(self.records(), self.stopwords), name, ck, handler, "update", trigger)
-        if which == "by_window":
+            result, mode = Q.running_keyword_counts(self.records(), self.stopwords), "update"
+        elif which == "by_window":
             handler = Q.emitted_rows_handler(
                 self.spark,
                 self.path("window_batches"),
                 snapshot_path=self.path("by_window"),
                 snapshot_order=WINDOW_ORDER,
             )
-            windows = Q.watermarked_window_counts(self.events(), self.window, self.delay)
-            return Q.start_query(windows, name, ck, handler, "append", trigger)
-        if which == "breaking":
+            result, mode = Q.watermarked_window_counts(self.events(), self.window, self.delay), "append"
+        elif which == "breaking":
             handler = Q.emitted_rows_handler(self.spark, self.path("breaking"), console=self.console)
-            return Q.start_query(Q.breaking_feed(self.events()), name, ck, handler, "append", trigger)
-        raise ValueError(f"unknown result {which!r}")
+            result, mode = Q.breaking_feed(self.events()), "append"
+        else:
+            raise ValueError(f"unknown result {which!r}")
+
+        def store(rows: DataFrame, batch_id: int) -> None:
+            if self.before_batch is not None:
+                self.before_batch(which, batch_id)
+            handler(rows, batch_id)
+
+        return Q.start_query(result, f"{self.prefix}{which}", f"{self.ck}/{which}", store, mode, trigger)
 
     def start(self, results=RESULTS, triggers: dict | None = None, settings: dict | None = None) -> list[StreamingQuery]:
         """Start one query per result (``availableNow`` unless ``triggers`` say otherwise).

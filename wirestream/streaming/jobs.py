@@ -9,6 +9,8 @@ from its checkpoints.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ from wirestream.streaming.app import LIVE_TRIGGERS, RESULTS, FeedApp
 from wirestream.streaming.audit import WatermarkAudit
 from wirestream.streaming.upsert import MergedCounts
 
+log = logging.getLogger(__name__)
+
+# Spark remembers the last 100 reports of a query; a week of 5-second batches has 121,000.
+KEEP_PROGRESS = {"spark.sql.streaming.numRecentProgressUpdates": "150000"}
+
 # SQL a reader runs against the live keyword table: the trending top k.
 TRENDING_FROM_LIVE_TABLE_SQL = "SELECT word, freq FROM {table} ORDER BY freq DESC, word ASC LIMIT {k}"
 
@@ -159,6 +166,25 @@ def persisted_results(app: FeedApp) -> DataFrame:
     return app.persisted_counts()
 
 
+def run_over_failure(failing: FeedApp, resumed: FeedApp) -> DataFrame:
+    """Run an application live until one of its queries fails, then start again and read to the end.
+
+    Both use the same folders. The failure stops the other queries at once; the
+    second start takes up each query where its checkpoint stands. Returns
+    ``result, first_end, n_rows``: how each query ended at first (``failed`` or
+    ``stopped``) and the rows of its result in the end.
+    """
+    failing.start(triggers={r: {"processingTime": "0 seconds"} for r in RESULTS})
+    try:
+        failing.await_live()
+    except Q.QueryFailure as failure:
+        log.warning("Stopped all queries: %s", failure)
+        failed = [r for r in RESULTS if f"{failing.prefix}{r}" in failure.errors]
+    resumed.run_available()
+    ended = F.when(F.col("result").isin(failed), "failed").otherwise("stopped")
+    return resumed.persisted_counts().select("result", ended.alias("first_end"), "n_rows")
+
+
 def processing_time_events(spark, folder, arrivals=None, max_files_per_trigger=None) -> DataFrame:
     """The feed stream with event time falling back to the micro-batch's processing time."""
     recs = read_feed(spark, folder, stream=True, max_files_per_trigger=max_files_per_trigger, arrivals=arrivals)
@@ -175,22 +201,21 @@ def console_view(spark, folder, out, ck, arrivals=None, rows=20, max_files_per_t
 def cadence_report(spark, folder, stopwords, out, ck, arrivals=None, max_files_per_trigger=None) -> DataFrame:
     """Run the four queries on the live refresh cadence until the folder is drained, then stop.
 
-    Returns ``query, trigger, batches, input_rows`` from the queries' progress.
+    Returns ``query, trigger, batches, input_rows`` over all micro-batches that
+    had input; how many there are follows from ``max_files_per_trigger``.
     """
     app = app_for(spark, folder, stopwords, out, ck, arrivals, max_files_per_trigger)
-    started = app.start_live()
+    started = app.start(triggers=LIVE_TRIGGERS, settings=KEEP_PROGRESS)
     try:
         for q in started:
             q.processAllAvailable()
     finally:
-        for q in started:
-            q.stop()
+        app.stop()
     rows = []
     for name, q in zip(RESULTS, started):
-        progress = [p for p in q.recentProgress if p["numInputRows"] > 0]
-        rows.append(
-            (name, LIVE_TRIGGERS[name]["processingTime"], len(progress), sum(p["numInputRows"] for p in progress))
-        )
+        # A batch can report more than once.
+        read = {p["batchId"]: p["numInputRows"] for p in q.recentProgress if p["numInputRows"] > 0}
+        rows.append((name, LIVE_TRIGGERS[name]["processingTime"], len(read), sum(read.values())))
     return spark.createDataFrame(rows, "query string, trigger string, batches long, input_rows long")
 
 

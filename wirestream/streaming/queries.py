@@ -226,13 +226,22 @@ def stop_all(queries: Sequence[StreamingQuery]) -> None:
             q.stop()
 
 
+class QueryFailure(RuntimeError):
+    """One or more queries failed; ``errors`` has the error of each by name."""
+
+    def __init__(self, errors: dict[str, str]):
+        self.errors = errors
+        super().__init__("; ".join(f"streaming query {name} failed: {error}" for name, error in errors.items()))
+
+
 def await_all(queries: Sequence[StreamingQuery], poll_s: float = 0.2) -> None:
     """Wait until every query has ended; at the first failure stop the others and raise its error."""
     while True:
-        failed = [q for q in queries if q.exception() is not None]
-        if failed:
+        # Taken before the others are stopped, which can cut off a batch with an error of its own.
+        errors = {q.name: str(q.exception()) for q in queries if q.exception() is not None}
+        if errors:
             stop_all(queries)
-            raise RuntimeError(f"streaming query {failed[0].name} failed: {failed[0].exception()}")
+            raise QueryFailure(errors)
         running = [q for q in queries if q.isActive]
         if not running:
             # A query may have failed between the two looks.
