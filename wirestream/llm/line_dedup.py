@@ -1,12 +1,17 @@
 """Repeated passages across a corpus, found word by word wherever they begin and end.
 
-Windows of ``min_words`` words with equal words are neighbours in the corpus's
-suffix order. Every member of such a group after the first is a later copy, and
-together these windows cover each maximal repeated passage.
-
-Most windows occur once, so only those around repeated anchors are compared. An
-anchor is a short run of words whose place depends only on the words from there
-on. Every window holds one, and equal windows hold equal anchors.
+Every word begins a suffix of its text. Suffixes that agree in their first
+``min_words`` words are neighbours in suffix order, an interval with a common
+prefix of that length. All of an interval but its first suffix begin later copies;
+together they cover each maximal repeated passage.
+
+Suffixes get their names by prefix doubling: the name of the first 2n words comes
+from the names of two neighbouring runs of n words. Names are hashes instead of
+ranks, so a round stays within the text and only the last names are shuffled.
+
+Most suffixes have no neighbour. Only those near a repeated anchor are named: a run
+of words whose place depends on the words around it alone, so that equal passages
+hold equal anchors. Of texts that occur several times the first stands for all.
 """
 
 from __future__ import annotations
@@ -14,11 +19,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wirestream.llm.sieve import sieve, sifted
 from wirestream.llm.storage import Workspace
 
-DOC = ["id", "version"]
 SPACES = " \t\n\r\f\v"
-ANCHOR_WORDS = 8
+ANCHOR_WORDS = 25
 MARKED = 8  # one word in about so many begins an anchor; a power of two
 
 
@@ -31,57 +36,74 @@ def _words(text: Column | str) -> Column:
 
 
 def _anchors(texts: DataFrame, size: int, min_words: int) -> DataFrame:
-    """``id, version, at, anchor`` for runs of ``size`` words, at least one in every window.
+    """``version, at, anchor`` for runs of ``size`` words, at least one in every window.
 
     They begin at marked words, and at every word from which on no word is
     marked for as long as an anchor that begins there still fits the window.
     """
     room = min_words - size + 1
     marked = F.transform("words", lambda w, i: F.when(F.xxhash64(w).bitwiseAND(F.lit(MARKED - 1)) == 0, i))
-    marks = texts.select(*DOC, _words("text").alias("words")).select(*DOC, "words", F.array_compact(marked).alias("marks"))
-    bounds = marks.select(*DOC, "words", "marks", F.concat(F.array(F.lit(-1)), "marks", F.array(F.size("words"))).alias("bounds"))
+    marks = texts.select("version", _words("text").alias("words")).select("version", "words", F.array_compact(marked).alias("marks"))
+    bounds = marks.select("version", "words", "marks", F.concat(F.array(F.lit(-1)), "marks", F.array(F.size("words"))).alias("bounds"))
     before = lambda i: F.get("bounds", i - 1)
     gaps = F.transform("bounds", lambda b, i: F.when(b - before(i) > room, F.sequence(before(i) + 1, b - room)))
     fitting = F.filter("marks", lambda m: m <= F.size("words") - size)
-    starts = bounds.select(*DOC, "words", F.concat(fitting, F.flatten(F.array_compact(gaps))).alias("starts"))
+    starts = bounds.select("version", "words", F.concat(fitting, F.flatten(F.array_compact(gaps))).alias("starts"))
     anchors = F.transform("starts", lambda s: F.struct(s.alias("at"), F.xxhash64(F.slice("words", s + 1, size)).alias("anchor")))
     # Spark would filter by the array of a plain inline first, and split the text anew for every word.
     long_enough = F.when(F.size("words") >= min_words, anchors)
-    return starts.select(*DOC, F.inline_outer(long_enough)).where("at is not null")
+    return starts.select("version", F.inline_outer(long_enough)).where("at is not null")
+
 
+def _named_suffixes(texts: DataFrame, size: int, min_words: int) -> DataFrame:
+    """``id, version, start, name, ends`` for the suffixes around anchors at ``places``, named by their first ``min_words`` words."""
+    double = lambda names, n: F.zip_with(names, F.slice(names, n + 1, F.size(names)), lambda a, b: F.xxhash64(a, b))
+    rounds = [2**k for k in range(min_words.bit_length() - 1)]
+    doubled = F.aggregate(F.array(*map(F.lit, rounds)), F.col("words"), double) if rounds else F.col("words")
+    named = texts.select("id", "version", "places", F.transform(_words("text"), lambda w: F.xxhash64(w)).alias("words"))
+    named = named.select("id", "version", "places", "words", doubled.alias("names"))
 
-def _windows(texts: DataFrame, places: DataFrame, size: int, min_words: int) -> DataFrame:
-    """``id, version, start, a, b`` for the windows around anchors at ``places``; ``a`` and ``b`` identify their words."""
-    hashed = texts.join(places, DOC).select(*DOC, "places", F.transform(_words("text"), lambda w: F.xxhash64(w)).alias("words"))
     first = lambda p, i: F.greatest(F.lit(0), p - (min_words - size), F.get("places", i - 1) + 1)
     last = lambda p: F.least(p, F.size("words") - min_words)
     near = F.transform("places", lambda p, i: F.when(first(p, i) <= last(p), F.sequence(first(p, i), last(p))))
-    starts = hashed.select(*DOC, "words", F.flatten(F.array_compact(near)).alias("starts"))
-    window = lambda s: F.slice("words", s + 1, min_words)
-    windows = F.transform("starts", lambda s: F.struct(s.alias("start"), F.xxhash64(window(s)).alias("a"), F.hash(window(s)).alias("b")))
-    return starts.select(*DOC, F.inline_outer(windows)).where("start is not null")
+    starts = named.select("id", "version", "words", "names", F.flatten(F.array_compact(near)).alias("starts"))
+    # Two overlapping runs of the last length name all the words.
+    rest = min_words - 2 ** len(rounds)
+    name = lambda s: F.xxhash64(F.get("names", s), F.get("names", s + rest))
+    ends = lambda s: F.hash(F.get("words", s), F.get("words", s + min_words - 1))
+    suffixes = F.transform("starts", lambda s: F.struct(s.alias("start"), name(s).alias("name"), ends(s).alias("ends")))
+    return starts.select("id", "version", F.inline_outer(suffixes)).where("start is not null")
 
 
-def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
-    """``id, version, removed``: for each document with later copies, their spans of words in order.
+def repeated_passages(docs: DataFrame, work: Workspace, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
+    """``version, first_id, removed``: texts that occur again or hold later copies.
 
-    ``version`` tells apart texts that share an id.
+    ``version`` is the text's hash, ``first_id`` the smallest id with that text,
+    and ``removed`` has the spans of words that are later copies there, in order.
     """
-    texts = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text"))
-    size = min(ANCHOR_WORDS, (min_words + 1) // 2)
-    anchors = _anchors(texts, size, min_words).withColumn("n", F.count("*").over(Window.partitionBy("anchor")))
-    places = anchors.where("n > 1").groupBy(*DOC).agg(F.array_sort(F.collect_set("at")).alias("places"))
+    texts = docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.xxhash64(text_col).alias("version"), F.col(text_col).alias("text")
+    )
+    firsts = work.save(texts.groupBy("version").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")), "texts")
 
-    first = F.min(F.struct(*DOC, "start")).over(Window.partitionBy("a", "b"))
-    windows = _windows(texts, places, size, min_words).withColumn("first", first)
+    size = min(ANCHOR_WORDS, (min_words + 1) // 2)
+    place, alike = F.struct("version", "at"), Window.partitionBy("anchor")
+    anchors = _anchors(texts, size, min_words).select("*", (F.min(place).over(alike) != F.max(place).over(alike)).alias("repeated"))
+    places = anchors.where("repeated").groupBy("version").agg(F.array_sort(F.collect_set("at")).alias("places"))
+    places = work.save(places.join(firsts, "version").select("version", F.col("first_id").alias("id"), "places"), "places")
+    likely, _ = sifted(texts, F.col("version"), sieve(places.select("version")))
+
+    first = F.min(F.struct("id", "version", "start")).over(Window.partitionBy("name", "ends"))
+    suffixes = _named_suffixes(likely.join(places, ["version", "id"]), size, min_words).withColumn("first", first)
     same = (F.col("id") == F.col("first.id")) & (F.col("version") == F.col("first.version"))
-    # A window that overlaps its own first copy is part of it.
-    later = windows.where(~same | (F.col("start") >= F.col("first.start") + min_words))
-    starts = later.groupBy(*DOC).agg(F.array_sort(F.collect_set("start")).alias("starts"))
+    # A suffix that overlaps its own first copy is part of it.
+    later = suffixes.where(~same | (F.col("start") >= F.col("first.start") + min_words))
+    starts = later.groupBy("version").agg(F.array_sort(F.collect_set("start")).alias("starts"))
     apart = lambda a, b: F.coalesce(b - a > min_words, F.lit(True))
     begins = F.filter("starts", lambda s, i: apart(F.get("starts", i - 1), s))
     ends = F.transform(F.filter("starts", lambda s, i: apart(s, F.get("starts", i + 1))), lambda s: s + min_words)
-    return starts.select(*DOC, F.zip_with(begins, ends, lambda b, e: F.struct(b.alias("start"), e.alias("end"))).alias("removed"))
+    spans = starts.select("version", F.zip_with(begins, ends, lambda b, e: F.struct(b.alias("start"), e.alias("end"))).alias("removed"))
+    return firsts.join(spans, "version", "left").where("last_id > first_id or removed is not null").select("version", "first_id", "removed")
 
 
 def drop_repeated_lines(docs: DataFrame, work: Workspace, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
@@ -97,14 +119,22 @@ def drop_repeated_lines(docs: DataFrame, work: Workspace, id_col: str = "doc_id"
     rows with a null id stay as they are, repeated rows of one id are treated
     alike, and a column named ``removed`` is replaced.
     """
-    found = work.save(repeated_passages(docs, id_col, text_col, min_words), "removed")
-    found = found.withColumnsRenamed({"id": "__id", "version": "__version", "removed": "__removed"})
-    joined = docs.join(found, (docs[id_col] == F.col("__id")) & (F.xxhash64(docs[text_col]) == F.col("__version")), "left")
+    docs = docs.drop("removed")
+    nothing = F.array().cast("array<struct<start:int,end:int>>")
+    found = work.save(repeated_passages(docs, work, id_col, text_col, min_words), "removed")
+    found = found.withColumnsRenamed({"version": "__version", "first_id": "__first", "removed": "__removed"})
+    likely, untouched = sifted(docs, F.xxhash64(text_col), sieve(found.select("__version")))
+    joined = likely.join(found, F.xxhash64(likely[text_col]) == F.col("__version"), "left")
+
     # Each word with the spaces after it.
-    words = joined.withColumn("__words", F.when(F.col("__removed").isNotNull(), F.split(_trimmed(text_col), r"(?<=\s)(?=\S)")))
+    parts = F.when(F.col(text_col).isNotNull() & F.col("__first").isNotNull(), F.split(_trimmed(text_col), r"(?<=\s)(?=\S)"))
+    words = joined.withColumn("__words", parts)
+    whole = F.when(F.size("__words") >= min_words, F.array(F.struct(F.lit(0).alias("start"), F.size("__words").alias("end"))))
+    removed = F.when(F.col(id_col) > F.col("__first"), whole).when(F.col(id_col) == F.col("__first"), F.col("__removed"))
+    cut = words.withColumn("__removed", removed)
     stops = F.concat(F.transform("__removed", lambda r: r["start"]), F.array(F.size("__words")))
     begin = lambda i: F.coalesce(F.get("__removed", i - 1)["end"], F.lit(0))
     kept = F.flatten(F.transform(stops, lambda stop, i: F.slice("__words", begin(i) + 1, stop - begin(i))))
     text = F.when(F.col("__removed").isNull(), F.col(text_col)).otherwise(_trimmed(F.array_join(kept, "")))
-    out = [text.alias(c) if c == text_col else F.col(c) for c in docs.columns if c != "removed"]
-    return words.select(*out, F.coalesce("__removed", F.array().cast("array<struct<start:int,end:int>>")).alias("removed"))
+    out = [text.alias(c) if c == text_col else F.col(c) for c in docs.columns]
+    return cut.select(*out, F.coalesce("__removed", nothing).alias("removed")).union(untouched.select("*", nothing.alias("removed")))
