@@ -7,7 +7,8 @@ together they cover each maximal repeated passage.
 
 Suffixes get their names by prefix doubling: the name of the first 2n words comes
 from the names of two neighbouring runs of n words. Names are hashes instead of
-ranks, so a round stays within the text and only the last names are shuffled.
+ranks, so a round stays within the text. After eight words it is cheaper to join the
+runs that make up the whole prefix, and only these last names are shuffled.
 
 Most suffixes have no neighbour. Only those near a repeated anchor are named: a run
 of words whose place depends on the words around it alone, so that equal passages
@@ -35,6 +36,11 @@ def _words(text: Column | str) -> Column:
     return F.split(_trimmed(text), r"\s+")
 
 
+def _hashed(texts: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and ``hashes``, those of the text's words."""
+    return texts.select(*columns, F.transform(_words("text"), lambda w: F.xxhash64(w)).alias("hashes"))
+
+
 def _anchors(texts: DataFrame, size: int, min_words: int) -> DataFrame:
     """``version, at, anchor`` for runs of ``size`` words, at least one in every window.
 
@@ -42,35 +48,36 @@ def _anchors(texts: DataFrame, size: int, min_words: int) -> DataFrame:
     marked for as long as an anchor that begins there still fits the window.
     """
     room = min_words - size + 1
-    marked = F.transform("words", lambda w, i: F.when(F.xxhash64(w).bitwiseAND(F.lit(MARKED - 1)) == 0, i))
-    marks = texts.select("version", _words("text").alias("words")).select("version", "words", F.array_compact(marked).alias("marks"))
-    bounds = marks.select("version", "words", "marks", F.concat(F.array(F.lit(-1)), "marks", F.array(F.size("words"))).alias("bounds"))
+    marked = F.transform("hashes", lambda h, i: F.when(h.bitwiseAND(F.lit(MARKED - 1)) == 0, i))
+    marks = _hashed(texts, "version").select("*", F.array_compact(marked).alias("marks"))
+    bounds = marks.select("*", F.concat(F.array(F.lit(-1)), "marks", F.array(F.size("hashes"))).alias("bounds"))
     before = lambda i: F.get("bounds", i - 1)
     gaps = F.transform("bounds", lambda b, i: F.when(b - before(i) > room, F.sequence(before(i) + 1, b - room)))
-    fitting = F.filter("marks", lambda m: m <= F.size("words") - size)
-    starts = bounds.select("version", "words", F.concat(fitting, F.flatten(F.array_compact(gaps))).alias("starts"))
-    anchors = F.transform("starts", lambda s: F.struct(s.alias("at"), F.xxhash64(F.slice("words", s + 1, size)).alias("anchor")))
+    fitting = F.filter("marks", lambda m: m <= F.size("hashes") - size)
+    starts = bounds.select("version", "hashes", F.concat(fitting, F.flatten(F.array_compact(gaps))).alias("starts"))
+    # Some of its words tell an anchor; others that look the same only cost time.
+    told = sorted({*range(0, size, 4), size - 1})
+    anchors = F.transform("starts", lambda s: F.struct(s.alias("at"), F.xxhash64(*[F.get("hashes", s + i) for i in told]).alias("anchor")))
     # Spark would filter by the array of a plain inline first, and split the text anew for every word.
-    long_enough = F.when(F.size("words") >= min_words, anchors)
+    long_enough = F.when(F.size("hashes") >= min_words, anchors)
     return starts.select("version", F.inline_outer(long_enough)).where("at is not null")
 
 
 def _named_suffixes(texts: DataFrame, size: int, min_words: int) -> DataFrame:
     """``id, version, start, name, ends`` for the suffixes around anchors at ``places``, named by their first ``min_words`` words."""
     double = lambda names, n: F.zip_with(names, F.slice(names, n + 1, F.size(names)), lambda a, b: F.xxhash64(a, b))
-    rounds = [2**k for k in range(min_words.bit_length() - 1)]
-    doubled = F.aggregate(F.array(*map(F.lit, rounds)), F.col("words"), double) if rounds else F.col("words")
-    named = texts.select("id", "version", "places", F.transform(_words("text"), lambda w: F.xxhash64(w)).alias("words"))
-    named = named.select("id", "version", "places", "words", doubled.alias("names"))
+    rounds = [n for n in (1, 2, 4) if 2 * n <= min_words]
+    doubled = F.aggregate(F.array(*map(F.lit, rounds)), F.col("hashes"), double) if rounds else F.col("hashes")
+    named, length = _hashed(texts, "id", "version", "places").select("*", doubled.alias("names")), 2 ** len(rounds)
 
     first = lambda p, i: F.greatest(F.lit(0), p - (min_words - size), F.get("places", i - 1) + 1)
-    last = lambda p: F.least(p, F.size("words") - min_words)
+    last = lambda p: F.least(p, F.size("hashes") - min_words)
     near = F.transform("places", lambda p, i: F.when(first(p, i) <= last(p), F.sequence(first(p, i), last(p))))
-    starts = named.select("id", "version", "words", "names", F.flatten(F.array_compact(near)).alias("starts"))
-    # Two overlapping runs of the last length name all the words.
-    rest = min_words - 2 ** len(rounds)
-    name = lambda s: F.xxhash64(F.get("names", s), F.get("names", s + rest))
-    ends = lambda s: F.hash(F.get("words", s), F.get("words", s + min_words - 1))
+    starts = named.select("id", "version", "hashes", "names", F.flatten(F.array_compact(near)).alias("starts"))
+    # Runs of the last length, the final one overlapping, name all the words.
+    runs = [*range(0, min_words - length, length), min_words - length]
+    name = lambda s: F.xxhash64(*[F.get("names", s + i) for i in runs])
+    ends = lambda s: F.hash(F.get("hashes", s), F.get("hashes", s + min_words - 1))
     suffixes = F.transform("starts", lambda s: F.struct(s.alias("start"), name(s).alias("name"), ends(s).alias("ends")))
     return starts.select("id", "version", F.inline_outer(suffixes)).where("start is not null")
 
