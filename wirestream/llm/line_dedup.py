@@ -55,9 +55,7 @@ def _anchors(texts: DataFrame, size: int, min_words: int) -> DataFrame:
     gaps = F.transform("bounds", lambda b, i: F.when(b - before(i) > room, F.sequence(before(i) + 1, b - room)))
     fitting = F.filter("marks", lambda m: m <= F.size("hashes") - size)
     starts = bounds.select("version", "hashes", F.concat(fitting, F.flatten(F.array_compact(gaps))).alias("starts"))
-    # Some of its words tell an anchor; others that look the same only cost time.
-    told = sorted({*range(0, size, 4), size - 1})
-    anchors = F.transform("starts", lambda s: F.struct(s.alias("at"), F.xxhash64(*[F.get("hashes", s + i) for i in told]).alias("anchor")))
+    anchors = F.transform("starts", lambda s: F.struct(s.alias("at"), F.xxhash64(F.slice("hashes", s + 1, size)).alias("anchor")))
     # Spark would filter by the array of a plain inline first, and split the text anew for every word.
     long_enough = F.when(F.size("hashes") >= min_words, anchors)
     return starts.select("version", F.inline_outer(long_enough)).where("at is not null")
@@ -68,17 +66,22 @@ def _named_suffixes(texts: DataFrame, size: int, min_words: int) -> DataFrame:
     double = lambda names, n: F.zip_with(names, F.slice(names, n + 1, F.size(names)), lambda a, b: F.xxhash64(a, b))
     rounds = [n for n in (1, 2, 4) if 2 * n <= min_words]
     doubled = F.aggregate(F.array(*map(F.lit, rounds)), F.col("hashes"), double) if rounds else F.col("hashes")
-    named, length = _hashed(texts, "id", "version", "places").select("*", doubled.alias("names")), 2 ** len(rounds)
+    # Words far from all places need no names.
+    before = F.greatest(F.lit(0), F.array_min("places") - (min_words - size))
+    near = _hashed(texts, "id", "version", "places").withColumn("before", before)
+    near = near.withColumn("hashes", F.slice("hashes", F.col("before") + 1, F.array_max("places") + min_words - F.col("before")))
+    near = near.withColumn("places", F.transform("places", lambda p: p - F.col("before")))
+    named, length = near.select("*", doubled.alias("names")), 2 ** len(rounds)
 
     first = lambda p, i: F.greatest(F.lit(0), p - (min_words - size), F.get("places", i - 1) + 1)
     last = lambda p: F.least(p, F.size("hashes") - min_words)
-    near = F.transform("places", lambda p, i: F.when(first(p, i) <= last(p), F.sequence(first(p, i), last(p))))
-    starts = named.select("id", "version", "hashes", "names", F.flatten(F.array_compact(near)).alias("starts"))
+    around = F.transform("places", lambda p, i: F.when(first(p, i) <= last(p), F.sequence(first(p, i), last(p))))
+    starts = named.select("id", "version", "before", "hashes", "names", F.flatten(F.array_compact(around)).alias("starts"))
     # Runs of the last length, the final one overlapping, name all the words.
     runs = [*range(0, min_words - length, length), min_words - length]
     name = lambda s: F.xxhash64(*[F.get("names", s + i) for i in runs])
     ends = lambda s: F.hash(F.get("hashes", s), F.get("hashes", s + min_words - 1))
-    suffixes = F.transform("starts", lambda s: F.struct(s.alias("start"), name(s).alias("name"), ends(s).alias("ends")))
+    suffixes = F.transform("starts", lambda s: F.struct((s + F.col("before")).alias("start"), name(s).alias("name"), ends(s).alias("ends")))
     return starts.select("id", "version", F.inline_outer(suffixes)).where("start is not null")
 
 
