@@ -142,3 +142,23 @@ def test_benchmark_items_with_one_changed_word(spark):
         docs += [(i, f"{text(90)} {question}. {' '.join(changed)}. {text(90)}"), (100 + i, f"{text(90)} {question}. {'other ' * 9} {text(90)}")]
     found = find_contaminated(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(20)]
+
+
+def test_a_million_spaces_are_packed(spark, work, tokenizer):
+    docs = spark.createDataFrame([(1, "a" + " " * 1_000_001 + "b")], "doc_id long, text string")
+    rows = sorted(pack_documents(docs, work, tokenizer, 2048, keep_ids=True).collect(), key=lambda r: r.piece)
+    want = Tokenizer.from_file(tokenizer).encode(docs.first().text, add_special_tokens=False).ids
+    assert [i for r in rows for i in r.ids] == [*want, 0]
+
+
+def test_large_ids_survive_beside_null_ids(spark):
+    item = "which river runs through the old town and past the mill. the green one with two bridges"
+    docs = spark.createDataFrame([(1152921504606846977, item), (None, item)], "doc_id long, text string")
+    found = find_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert {r.doc_id for r in found} == {1152921504606846977, None}
+
+
+def test_urls_beside_any_column_names(spark):
+    pages = spark.createDataFrame([("http://a.org/fr/x", 1, "n")], "url string, best int, name string")
+    (row,) = url_rules.judge_urls(pages, [url_rules.site_rule("org/fr/", "block")]).collect()
+    assert (row.best, row.name, row.rule, row.verdict) == (1, "n", "org/fr/", "block")

@@ -199,6 +199,7 @@ def find_contaminated(
     chars = benchmark.agg(F.sum(F.length(item_text_col))).first()[0] or 0
     slices = int(chars // INDEX_CHARS + 1)
     rows = benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text"))
+    found = schema.replace(f"{id_col} {id_type}", f"{id_col} string", 1)  # pandas would round large ids beside a null
     out = docs.sparkSession.createDataFrame([], schema)
     for number in range(slices):
         part = rows.where(F.pmod(F.xxhash64("item", "text"), F.lit(slices)) == number)
@@ -219,6 +220,6 @@ def find_contaminated(
                 ]
                 yield pd.DataFrame(hits, columns=[id_col, item_col, "score", "question_overlap", "answer_overlap", "first_word"])
 
-        texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        out = out.union(texts.mapInPandas(run, schema))
+        texts = docs.select(F.col(id_col).cast("string").alias("id"), F.col(text_col).alias("text"))
+        out = out.union(texts.mapInPandas(run, found).withColumn(id_col, F.col(id_col).cast(id_type)))
     return out

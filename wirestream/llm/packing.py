@@ -49,7 +49,10 @@ def load_encoder(path: str):
     def encode(text: str) -> np.ndarray:
         if any(s in text for s in special):
             return np.array(exact.encode(text, add_special_tokens=False).ids, dtype="<u4")
-        return fast.encode_to_numpy(text).astype("<u4", copy=False)
+        try:
+            return fast.encode_to_numpy(text).astype("<u4", copy=False)
+        except ValueError:  # it gives up on runs of about a million spaces
+            return np.array(exact.encode(text, add_special_tokens=False).ids, dtype="<u4")
 
     return encode
 

@@ -77,9 +77,9 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url", defaul
     )
     # The rules were given as a list, so their index is as small as that list.
     fitting = by_word.join(F.broadcast(index), "word").where(F.expr("rlike(concat(host, path), pattern)"))
-    best = fitting.groupBy("host", "path").agg(F.min(F.struct(-F.col("rank"), "rule", "verdict")).alias("best"))
+    best = fitting.groupBy("host", "path").agg(F.min(F.struct(-F.col("rank"), "rule", "verdict")).alias("__best"))
     return split.join(best, ["host", "path"], "left").select(
         *[c for c in split.columns],
-        F.col("best.rule").alias("rule"),
-        F.coalesce("best.verdict", F.lit(default)).alias("verdict"),
+        F.col("__best.rule").alias("rule"),
+        F.coalesce("__best.verdict", F.lit(default)).alias("verdict"),
     )
