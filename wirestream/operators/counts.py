@@ -91,3 +91,20 @@ def share_within_window(window_counts_df: DataFrame, key: str = "category") -> D
         "count",
         (F.col("count") / F.sum("count").over(per_window)).alias("share"),
     )
+
+
+def feed_totals(events: DataFrame, by: Sequence[str] = ("event_date", "source", "category"), id_col: str = "id") -> DataFrame:
+    """``grouped_by, <by>..., n_rows, n_ids`` for every combination of the ``by`` columns, from one scan.
+
+    ``grouped_by`` names the columns of the combination (``all`` for none), so a
+    null in one of them is a missing value, not a column left out. ``n_ids``
+    counts different ids.
+    """
+    used = [F.when(F.grouping(c) == 0, F.lit(c)) for c in by]
+    name = F.concat_ws(",", *used)
+    totals = events.cube(*by).agg(
+        F.when(name == "", "all").otherwise(name).alias("grouped_by"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct(id_col).alias("n_ids"),
+    )
+    return totals.select("grouped_by", *by, "n_rows", "n_ids")

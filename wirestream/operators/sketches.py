@@ -26,6 +26,9 @@ HEAVY_HITTER_SHARE = 0.0075
 # Greenwald-Khanna accuracy: rank error is about n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
+# Log of the size of hourly id summaries: a relative error of about 0.8%, in at most 16 KB.
+ID_SUMMARY_LG_K = 14
+
 DELAY_QUANTILES = (0.5, 0.9, 0.99)
 
 
@@ -77,3 +80,21 @@ def arrival_delay_quantiles(
     return agg.select(
         "source", "n_rows", *[F.col("q")[i].cast("double").alias(n) for i, n in enumerate(names)]
     )
+
+
+def hourly_id_summaries(events: DataFrame, by: str = "source", id_col: str = "id") -> DataFrame:
+    """``hour, <by>, ids``: a mergeable summary of the different ids of each hour, null ids left out."""
+    hour = F.window("event_time", "1 hour")["start"].alias("hour")
+    kept = events.where(F.col(id_col).isNotNull()).select(hour, by, id_col)
+    return kept.groupBy("hour", by).agg(F.hll_sketch_agg(id_col, F.lit(ID_SUMMARY_LG_K)).alias("ids"))
+
+
+def distinct_ids_in_ranges(summaries: DataFrame, ranges: DataFrame, by: str = "source") -> DataFrame:
+    """``range_start, range_end, <by>, n_ids_est`` for ranges of whole hours, the end excluded.
+
+    Summaries of a range's hours merge into one, so an id that comes in several
+    hours counts once.
+    """
+    inside = (F.col("hour") >= F.col("range_start")) & (F.col("hour") < F.col("range_end"))
+    merged = summaries.join(F.broadcast(ranges), inside).groupBy("range_start", "range_end", by).agg(F.hll_union_agg("ids").alias("ids"))
+    return merged.select("range_start", "range_end", by, F.hll_sketch_estimate("ids").cast("double").alias("n_ids_est"))

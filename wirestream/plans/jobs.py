@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wirestream.operators import counts, events, keywords, ranking, report
+from wirestream.operators import counts, events, keywords, ranking, report, sketches
 from wirestream.plans import tables
 from wirestream.schemas import BY_SOURCE_SCHEMA, BY_WINDOW_SCHEMA, KEYWORDS_SCHEMA, RECORD_FIELDS
 from wirestream.session import work_root
@@ -140,3 +140,17 @@ def replay_job(spark: SparkSession, root: str, out: str | None = None) -> DataFr
     path = _out(spark, out, "replay")
     write_feed_files(tables.records(spark, root), f"{path}/feed", f"{work_root(spark, 'replay-staging')}")
     return read_feed_files(spark, f"{path}/feed")
+
+
+# Ranges of whole UTC hours for which the outlets' headlines are counted.
+REPORTED_RANGES = (("2026-03-03 06:00", "2026-03-05 18:00"), ("2026-03-02 00:00", "2026-03-09 00:00"))
+
+
+def headlines_in_range_job(spark: SparkSession, root: str, out: str | None = None, ranges=REPORTED_RANGES) -> DataFrame:
+    """Store hourly summaries of each outlet's ids, then estimate from them alone how many it sent in each range."""
+    path = f"{(out or work_root(spark, 'headlines_in_range')).rstrip('/')}/hourly_ids"
+    write_parquet(sketches.hourly_id_summaries(tables.events(spark, root)), path)
+    # A few given ranges, so they are small enough to send to every task.
+    wanted = spark.createDataFrame(list(ranges), "a string, b string")
+    times = wanted.select(*[F.to_timestamp(F.concat(c, F.lit(":00+00:00"))).alias(n) for c, n in (("a", "range_start"), ("b", "range_end"))])
+    return sketches.distinct_ids_in_ranges(spark.read.parquet(path), times)

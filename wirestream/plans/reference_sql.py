@@ -307,6 +307,14 @@ TRENDING_KEYWORD_PAIRS_SQL = (
     " GROUP BY ALL ORDER BY n_headlines DESC, word_a, word_b LIMIT 30"
 )
 
+FEED_TOTALS_SQL = (
+    "SELECT coalesce(nullif(concat_ws(',', CASE WHEN grouping(event_date) = 0 THEN 'event_date' END,"
+    " CASE WHEN grouping(source) = 0 THEN 'source' END, CASE WHEN grouping(category) = 0 THEN 'category' END), ''), 'all')"
+    " AS grouped_by, event_date, source, category, count(*) AS n_rows, count(DISTINCT id) AS n_ids FROM (SELECT *,"
+    " CAST(timezone('UTC', coalesce(\"timestamp\", file_time)) AS DATE) AS event_date FROM feed_records) e"
+    " GROUP BY CUBE (event_date, source, category)"
+)
+
 REFERENCE_SQL = {
     "source_counts": SOURCE_COUNTS_SQL,
     "window_category_counts": WINDOW_CATEGORY_COUNTS_SQL,
@@ -337,6 +345,7 @@ REFERENCE_SQL = {
     "feed_quality_report": FEED_QUALITY_REPORT_SQL,
     "duplicate_ids": DUPLICATE_IDS_SQL,
     "report_summary": REPORT_SUMMARY_SQL,
+    "feed_totals": FEED_TOTALS_SQL,
     "rising_keywords": RISING_KEYWORDS_SQL,
     "category_series": CATEGORY_SERIES_SQL,
     "headline_sentiment_filter": HEADLINE_SENTIMENT_FILTER_SQL,

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wirestream.functions.time import utc_date
 from wirestream.operators import counts, events, keywords, quality, ranking, report, sketches
 from wirestream.plans import tables
 from wirestream.sources.lines import permissive_records, quarantined_lines, typed_records
@@ -245,6 +246,12 @@ def arrival_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return sketches.arrival_delay_quantiles(tables.records(spark, root))
 
 
+def feed_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and different ids by day, outlet and category in every combination, down to one overall figure."""
+    ev = tables.events(spark, root)
+    return counts.feed_totals(ev.select(utc_date("event_time").alias("event_date"), "source", "category", "id"))
+
+
 # --- raw lines -------------------------------------------------------------------
 
 
