@@ -27,6 +27,7 @@ from wirestream.llm.storage import Workspace
 # How byte-level BPE cuts text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_DOCUMENT = 0
+DOCUMENTS_HELD = 1000  # documents whose tokens a task holds before it passes them on
 
 
 def load_encoder(path: str):
@@ -73,7 +74,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int, id_col: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, task = load_encoder(tokenizer), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, dtype=np.int64)
-        for batch in batches:
+        parts = (batch.slice(i, DOCUMENTS_HELD) for batch in batches for i in range(0, batch.num_rows, DOCUMENTS_HELD))
+        for batch in parts:
             at, rows, ids_out = [], [], []
             for i, text in enumerate(batch.column(1)):
                 ids = np.append(encode(text.as_py() or ""), np.uint32(END_OF_DOCUMENT)).astype("<u4", copy=False)
