@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wirestream.functions.time import utc_date
-from wirestream.operators import counts, events, keywords, quality, ranking, report, sketches
+from wirestream.operators import bursts, counts, events, keywords, quality, ranking, report, sketches
 from wirestream.plans import tables
 from wirestream.sources.lines import permissive_records, quarantined_lines, typed_records
 
@@ -210,6 +210,11 @@ def rising_keywords(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     return keywords.rising_keywords(hourly, k)
 
 
+def keyword_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of hours in which a keyword was much more frequent than usual."""
+    return bursts.keyword_bursts(keywords.windowed_keyword_counts(tables.events(spark, root), tables.stopwords(spark, root), "1 hour"))
+
+
 # --- quality -------------------------------------------------------------------
 
 
