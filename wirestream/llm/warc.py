@@ -27,37 +27,53 @@ END = "\r\n\r\n"
 NAMESPACE = uuid.UUID("6ba7b811-9dad-11d1-80b4-00c04fd430c8")  # the standard namespace for URLs
 RECORD = "record_id string, kind string, uri string, date string, mime string, key long, http_head binary, payload binary, payload_bytes long, payload_digest string"
 ARCHIVED = "record_id string, record_type string, uri string, date string, key long, payload_bytes long, payload_digest string, refers_to_id string"
+# The header fields of records in the first version of the format, which also head every version block.
+VERSION_1_FIELDS = ["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"]
+# The date of bytes that come before any header line.
+EARLIEST = "19700101000000"
 # Records in one WARC file, which keeps files small enough to read in one piece.
 RECORDS_PER_FILE = 5_000
 
 
-def arc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
+def _header_fields(line: bytes, names: list[str]) -> dict[str, str] | None:
+    """The named fields of a record's header line, or None if it is not one."""
+    fields = line.decode("utf-8", "replace").strip().split(" ")
+    # Spaces inside a URL leave more fields than names; the surplus belongs to the URL.
+    extra = len(fields) - len(names)
+    named = dict(zip(names, [" ".join(fields[: extra + 1]), *fields[extra + 1 :]], strict=False))
+    numbers = (named.get("Archive-date", ""), named.get("Archive-length", ""))
+    return named if extra >= 0 and all(n.isascii() and n.isdigit() for n in numbers) else None
+
+
+def arc_records(content: bytes) -> Iterator[tuple[dict[str, str] | None, bytes]]:
     """``(header fields, content)`` of each record, the version block first.
 
     Version 1 header lines have five fields, version 2 ones ten; the names come
     from the archive's own version block. A record cut short at the end of the
-    file is given as far as it goes.
+    file is given as far as it goes. Bytes that no header line declares come
+    without fields, up to the next header line.
     """
-    names: list[str] | None = None
-    at = 0
+    names, first = VERSION_1_FIELDS, True
+    at = lost = 0
     while at < len(content):
-        if content[at : at + 1] in (b"\n", b"\r"):
-            at += 1
-            continue
         end = content.find(b"\n", at)
         end = len(content) if end < 0 else end
-        fields = content[at:end].decode("utf-8", "replace").strip().split(" ")
-        length = int(fields[-1])
-        body = content[end + 1 : end + 1 + length]
-        at = end + 1 + length
-        if names is None:
+        fields = _header_fields(content[at:end], names)
+        if fields is None:
+            at = end + 1
+            continue
+        if content[lost:at].strip():
+            yield None, content[lost:at]
+        at = end + 1 + int(fields["Archive-length"])
+        body = content[end + 1 : at]
+        lost = at
+        if first and fields["URL"].startswith("filedesc:"):
             lines = body.decode("utf-8", "replace").split("\n")
-            names = lines[1].split(" ")
-            yield dict(zip(["URL", "IP-address", "Archive-date", "Content-type", "Archive-length"], fields, strict=False)), body
-        else:
-            # Spaces inside a URL leave more fields than names; the surplus belongs to the URL.
-            extra = len(fields) - len(names)
-            yield dict(zip(names, [" ".join(fields[: extra + 1]), *fields[extra + 1 :]], strict=False)), body
+            names = lines[1].strip().split(" ") if len(lines) > 1 else names
+        first = False
+        yield fields, body
+    if content[lost:].strip():
+        yield None, content[lost:]
 
 
 def _header_value(head: bytes, name: str) -> str | None:
@@ -75,16 +91,22 @@ def _timestamp(date: str) -> str:
 
 
 def parse_archives(archives: DataFrame, key_header: str) -> DataFrame:
-    """Every record of ARC files given as ``path`` and ``content``, in the columns of ``RECORD``."""
+    """Every record of ARC files given as ``path`` and ``content``, in the columns of ``RECORD``.
+
+    Bytes that belong to no record become ``metadata`` records, dated like the record before them.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [c.split(" ")[0] for c in RECORD.split(", ")]
         for batch in batches:
             for path, content in zip(batch["path"], batch["content"], strict=True):
-                rows = []
+                rows, date = [], EARLIEST
                 for n, (fields, body) in enumerate(arc_records(content or b"")):
-                    head, payload, kind = b"", body, "resource" if n else "warcinfo"
-                    if n and body.startswith(b"HTTP/"):
+                    stray = fields is None
+                    fields = fields or {"URL": path, "Archive-date": date, "Content-type": "application/octet-stream"}
+                    date, described = fields["Archive-date"], fields["URL"].startswith("filedesc:")
+                    head, payload, kind = b"", body, "metadata" if stray else "warcinfo" if described else "resource"
+                    if kind == "resource" and body.startswith(b"HTTP/"):
                         head, _, payload = body.partition(END.encode())
                         kind = "response"
                     key = _header_value(head, key_header)
@@ -99,7 +121,8 @@ def parse_archives(archives: DataFrame, key_header: str) -> DataFrame:
 
 def _lines(*fields: tuple[str, Column]) -> Column:
     """Header lines of the fields that are not null."""
-    return F.concat_ws("\r\n", *[F.concat(F.lit(f"{name}: "), value) for name, value in fields])
+    one_line = lambda value: F.replace(F.replace(value, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
+    return F.concat_ws("\r\n", *[F.concat(F.lit(f"{name}: "), one_line(value)) for name, value in fields])
 
 
 def convert_archives(archives: DataFrame, target: str, work: Workspace, key_header: str = "X-Record-Key", least_revisit: int = 100) -> None:
@@ -109,6 +132,7 @@ def convert_archives(archives: DataFrame, target: str, work: Workspace, key_head
     responses with equal payloads of at least ``least_revisit`` bytes, the one
     with the smallest key holds the payload and the others revisit it; records
     without a key are always written in full. Empty archives give no records.
+    Line breaks in addresses and content types are written as ``%0D`` and ``%0A``.
     """
     records = parse_archives(archives, key_header)
     able = records.where((F.col("kind") == "response") & F.col("key").isNotNull() & (F.col("payload_bytes") >= least_revisit))
