@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wirestream.llm.storage import Workspace
-from wirestream.llm.words import LETTERS, WordRows, bounded_sample
+from wirestream.llm.words import LETTERS, WordRows, bounded_sample_per_label
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
@@ -60,7 +60,7 @@ def train(
     max_words: int = 20_000,
     max_grams: int = 20_000,
 ) -> LanguageModel:
-    """Fit a model on about ``max_documents`` labelled rows at most.
+    """Fit a model on about ``max_documents`` labelled rows at most, an equal share for each language.
 
     ``max_words`` and ``max_grams`` bound what is kept for each language (the
     grams for each length too), and with it the model's size. Rows with a null
@@ -68,7 +68,7 @@ def train(
     languages.
     """
     usable = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull())
-    sample = bounded_sample(usable, id_col, max_documents)
+    sample = bounded_sample_per_label(usable, id_col, lang_col, max_documents, work)
     tokens = F.explode(F.regexp_extract_all(F.lower(text_col), F.lit(r"(\p{L}+)"), 1))
     counts = sample.select(F.col(lang_col).alias("lang"), tokens.alias("word")).groupBy("lang", "word").agg(F.count("*").alias("n"))
     commonest = Window.partitionBy("lang").orderBy(F.desc("n"), "word")

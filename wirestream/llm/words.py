@@ -9,6 +9,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wirestream.llm.storage import Workspace
+
 # A run of letters of any script.
 LETTERS = re.compile(r"[^\W\d_]+")
 
@@ -46,3 +48,18 @@ def bounded_sample(rows: DataFrame, id_col: str, max_rows: int) -> DataFrame:
     """About ``max_rows`` rows at most, chosen by a hash of their id, so the choice is repeatable."""
     keep = min(1.0, max_rows / max(1, rows.count()))
     return rows.where(F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(1_000_000)) < int(keep * 1_000_000))
+
+
+def bounded_sample_per_label(rows: DataFrame, id_col: str, label_col: str, max_rows: int, work: Workspace) -> DataFrame:
+    """Like ``bounded_sample``, with an equal share of ``max_rows`` for every label.
+
+    A label with fewer rows than its share keeps them all, so a rare one never
+    drops out as the table grows. Rows without a label are left out.
+    """
+    counts = rows.where(F.col(label_col).isNotNull()).groupBy(F.col(label_col).alias("__label")).agg(F.count("*").alias("__of_label"))
+    # Written first, so that Spark knows its size when it plans the join.
+    counts = work.save(counts, "labels")
+    share = max_rows / max(1, counts.count())
+    chance = F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(1_000_000)) / 1_000_000
+    kept = rows.join(counts, F.col(label_col) == F.col("__label")).where(chance * F.col("__of_label") < share)
+    return kept.drop("__label", "__of_label")
