@@ -7,6 +7,8 @@ import glob
 import json
 import os
 
+from pyspark.sql import functions as F
+
 from wirestream.sinks.feed_files import read_feed_files, write_feed_files
 from wirestream.streaming.tables import DayArchive, archive_feed, current_headlines, phrase_alerts
 
@@ -89,3 +91,15 @@ def test_replayed_files_hold_the_records_and_keep_their_order(spark, scratch):
         assert sorted(map(tuple, got), key=str) == sorted((tuple(r)[:7] for r in records.collect()), key=str)
     by_time = sorted(glob.glob(f"{scratch}/feed/*/*.txt"), key=os.path.getmtime)
     assert ["z.json" in p for p in by_time] == [True, False]
+
+
+def test_feed_files_are_stamped_in_order_by_the_tasks_that_write_them(spark, scratch):
+    same = [(str(n), START, f"{'ab*%_'[n]} é.json", START + dt.timedelta(microseconds=9 - n)) for n in range(5)]
+    records = spark.createDataFrame(same, "id string, timestamp timestamp, file_name string, file_time timestamp")
+    for field in ("source", "category", "headline", "url"):
+        records = records.withColumn(field, F.lit(None).cast("string"))
+    write_feed_files(records, f"{scratch}/feed", f"{scratch}/staging")
+    paths = sorted(glob.glob(f"{scratch}/feed/*/*"), key=os.path.getmtime)
+    assert [json.loads(open(p, encoding="utf-8").readline())["id"] for p in paths] == ["4", "3", "2", "1", "0"]
+    assert glob.glob(f"{scratch}/feed/**/.*", recursive=True) == os.listdir(f"{scratch}/staging") == []
+    assert {(r["id"], r["file_name"]) for r in read_feed_files(spark, f"{scratch}/feed").collect()} == {(r[0], r[2]) for r in same}
