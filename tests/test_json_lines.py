@@ -99,3 +99,9 @@ def test_timestamps_of_any_shape_keep_their_line(spark):
     parsed = parse_lines(spark.createDataFrame(lines, "n int, line string"), keep=["n"]).collect()
     assert all(r["is_object"] for r in parsed)
     assert {r["n"]: r["timestamp"] for r in parsed} == {i: want for i, (_, want) in enumerate(cases)}
+
+
+def test_a_filter_on_a_field_does_not_parse_lines_twice(spark):
+    breaking = typed_records(_df(spark)).where(F.col("headline").startswith("BREAKING") & F.col("source").isNotNull())
+    plan = breaking._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
