@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import duckdb
+import numpy as np
 import pytest
 
 from wirestream.llm import collocations as graph
@@ -38,3 +41,16 @@ def test_longer_phrases_and_other_columns(spark, work):
     got = collocations(docs.withColumn("grp", docs.grp.cast("string")), work, max_words=4, group_col="grp", text_col="body").collect()
     assert [(r.grp, r.rank, r.phrase, r.a, r.l, r.r, r.n, r.score) for r in got] == [("1", 1, "we the people of", 12, 12, 12, 48, 1_000_000)]
     assert collocations(docs.limit(0), work, group_col="grp", text_col="body").count() == 0
+
+
+def test_hashing_runs_takes_memory_for_a_slice_of_them_only():
+    # Made-up runs for the test: 400,000 of 30 bytes each.
+    data, offsets = np.full(12_000_000, 97, np.uint8), np.arange(0, 12_000_001, 30, dtype=np.int32)
+    tracemalloc.start()
+    try:
+        hashes = graph._hashes(offsets, data)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(set(hashes.tolist())) == 1 and len(hashes) == 400_000
+    assert peak < 8 * len(data)

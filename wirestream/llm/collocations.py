@@ -28,16 +28,26 @@ from wirestream.llm.storage import Workspace
 PIECE_ENDS = r"[.,;:!?\n-\r]+"
 CHUNK_CHARS = 8_000_000  # characters of text whose runs are counted at once
 BUCKET_CHARS = 4_000_000  # characters of text for each bucket of runs
+HASHED_AT_ONCE = 50_000  # runs; their characters take 24 bytes each meanwhile
 RUNS = "grp string, bucket long, runs string, counts binary"
 BYTE_VALUES = np.random.default_rng(0).integers(2**63, size=256, dtype=np.uint64)
 
 
+def _hashes(offsets: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """A hash of each run: the sum of the values of its bytes."""
+    sums = np.empty(len(offsets) - 1, np.uint64)
+    for start in range(0, len(sums), HASHED_AT_ONCE):
+        at = offsets[start : start + HASHED_AT_ONCE + 1]
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data[at[0] : at[-1]]])])
+        sums[start : start + HASHED_AT_ONCE] = total[at[1:] - at[0]] - total[at[:-1] - at[0]]
+    return sums
+
+
 def _packed(group: str, runs: pa.Array, counts: np.ndarray, buckets: int) -> pa.Table:
     """Rows of ``RUNS``: the runs of each bucket as lines in the order given, with their counts."""
     _, offsets, data = runs.buffers()
     offsets = np.frombuffer(offsets, np.int32)[runs.offset : runs.offset + len(runs) + 1]
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[np.frombuffer(data or b"", np.uint8)])])
-    bucket = (total[offsets[1:]] - total[offsets[:-1]]) >> np.uint64(20)
+    bucket = _hashes(offsets, np.frombuffer(data or b"", np.uint8)) >> np.uint64(20)
     bucket = (bucket % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     used, starts = np.unique(bucket[order], return_index=True)
@@ -54,12 +64,12 @@ def _packed(group: str, runs: pa.Array, counts: np.ndarray, buckets: int) -> pa.
     )
 
 
-def _chunks(pieces: pa.Array) -> Iterator[pa.Array]:
+def _chunks(texts: pa.Array) -> Iterator[pa.Array]:
     """Slices of about ``CHUNK_CHARS`` characters."""
-    chunk = np.cumsum(pc.binary_length(pieces).to_numpy(zero_copy_only=False)) // CHUNK_CHARS
-    bounds = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(pieces)]
+    chunk = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False)) // CHUNK_CHARS
+    bounds = [0, *(np.flatnonzero(np.diff(chunk)) + 1).tolist(), len(texts)]
     for start, end in zip(bounds, bounds[1:]):
-        yield pieces.slice(start, end - start)
+        yield texts.slice(start, end - start)
 
 
 def _runs_of(pieces: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
@@ -68,11 +78,12 @@ def _runs_of(pieces: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
     words, piece = split.flatten(), pc.list_parent_indices(split)
     there = pc.not_equal(words, "")
     words, piece = words.filter(there), piece.filter(there).to_numpy()
+    del split, there
     coded = words.dictionary_encode()
     rank = np.empty(len(coded.dictionary) + 1, np.int64)
     rank[pc.array_sort_indices(coded.dictionary).to_numpy()] = np.arange(1, len(coded.dictionary) + 1)
     ids = rank[coded.indices.to_numpy()]
-    here, base = np.arange(len(ids)), len(rank) + 1
+    base = len(rank) + 1
     key = ids
     for ahead in range(1, size):
         later = np.zeros_like(ids)
@@ -82,7 +93,8 @@ def _runs_of(pieces: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
             key = np.unique(key, return_inverse=True)[1]
         key = key * base + later
     _, first, counts = np.unique(key, return_index=True, return_counts=True)
-    at = [here[first] + ahead for ahead in range(size)]
+    del coded, ids, key
+    at = [first + ahead for ahead in range(size)]
     inside = [np.append(piece, -1)[np.minimum(i, len(piece))] == piece[first] for i in at]
     columns = [words.take(pa.array(i, mask=~ok)) for i, ok in zip(at, inside, strict=True)]
     return pc.binary_join_element_wise(*columns, " ", null_handling="skip"), counts
@@ -93,11 +105,12 @@ def _longest_runs(texts: DataFrame, size: int, buckets: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups, texts = batch.column(0), pc.ascii_lower(batch.column(1))
+            groups, texts = batch.columns
             for group in groups.unique():
-                pieces = pc.split_pattern_regex(texts.filter(pc.equal(groups, group)), PIECE_ENDS).flatten()
-                for chunk in _chunks(pieces):
-                    yield from _packed(group.as_py(), *_runs_of(chunk, size), buckets).to_batches()
+                for some in _chunks(texts.filter(pc.equal(groups, group))):
+                    # One very long text is still more than a chunk.
+                    for chunk in _chunks(pc.split_pattern_regex(pc.ascii_lower(some), PIECE_ENDS).flatten()):
+                        yield from _packed(group.as_py(), *_runs_of(chunk, size), buckets).to_batches()
 
     return texts.mapInArrow(count, RUNS)
 
