@@ -10,7 +10,7 @@ import pytest
 from wirestream.llm.components import connected_components
 from wirestream.llm.embeddings import near_embeddings
 from wirestream.llm.line_dedup import drop_repeated_lines
-from wirestream.llm.simhash import block_masks, fingerprint, near_fingerprints, simhash_components
+from wirestream.llm.simhash import block_masks, bucket_members, fingerprint, near_fingerprints, simhash_components
 
 WORDS = "amber birch cedar delta ember fjord grove heath inlet jetty knoll ledge marsh north ocean prism".split()
 
@@ -61,6 +61,13 @@ def test_near_fingerprints_equal_brute_force(spark, work):
     assert {p: got.get(p, p) for p in signed} == want
 
 
+def test_bucket_members_are_shuffled_once(spark):
+    members = bucket_members(spark.createDataFrame([(0,), (1,), (-1,)], "fp long"), 4)
+    # The last bit lies in one of seven blocks; 20 of the 35 choices of three leave that block out.
+    assert sorted(tuple(r) for r in members.select("fp", "pivot").collect()) == [(0, 0)] * 20 + [(1, 0)] * 20
+    assert members._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_simhash_of_odd_texts(spark, work):
     text = " ".join(WORDS)
     rows = [(5, text, "x"), (3, text.upper(), "x"), (9, None, "x"), (8, "", "x"), (7, " \t\n", "x"), (None, "one two", "x"), (5, text, "x")]

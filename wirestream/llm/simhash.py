@@ -21,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -80,13 +80,21 @@ def _near(a: str, b: str, max_bits: int) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
 
 
+def bucket_members(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``(choice, part, fp, pivot)`` for every bucket with several fingerprints; ``pivot`` is its smallest.
+
+    Every fingerprint is in dozens of buckets, nearly all of them its own, so these rows are shuffled only once.
+    """
+    choices = [F.struct(F.lit(i).cast("tinyint").alias("choice"), F.col("fp").bitwiseAND(F.lit(m)).alias("part")) for i, m in enumerate(block_masks(max_bits))]
+    keyed = prints.select("fp", F.explode(F.array(*choices)).alias("key")).select("key.*", "fp")
+    bucket = Window.partitionBy("choice", "part")
+    ends = keyed.withColumns({"pivot": F.min("fp").over(bucket), "top": F.max("fp").over(bucket)})
+    return ends.where("pivot < top").drop("top")
+
+
 def near_fingerprints(prints: DataFrame, max_bits: int, work: Workspace) -> DataFrame:
     """``(fp, component)`` for the linked ones among distinct fingerprints ``fp``."""
-    choices = [F.struct(F.lit(i).cast("tinyint").alias("choice"), F.col("fp").bitwiseAND(F.lit(m)).alias("part")) for i, m in enumerate(block_masks(max_bits))]
-    keyed = prints.select("fp", F.explode(F.array(*choices)).alias("key")).select("fp", "key.*")
-    shared = keyed.groupBy("choice", "part").agg(F.min("fp").alias("pivot"), F.max("fp").alias("top"))
-    shared = work.save(shared.where("pivot < top").drop("top"), "buckets")
-    members = work.save(keyed.join(shared, ["choice", "part"]), "members")
+    members = work.save(bucket_members(prints, max_bits), "members")
     stars = members.where(_near("fp", "pivot", max_bits)).select("fp", "pivot")
     first = work.save(connected_components(stars, work).withColumnRenamed("node", "fp"), "stars")
 
