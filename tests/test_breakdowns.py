@@ -6,6 +6,7 @@ import datetime as dt
 
 import pytest
 
+from wirestream.operators.counts import feed_totals
 from wirestream.plans import results
 
 T = dt.datetime(2026, 3, 2, 12, 0)
@@ -44,3 +45,19 @@ def test_breakdown(spark, scratch, name):
     spark.createDataFrame([("the",)], "word string").write.parquet(f"{scratch}/stopwords.parquet")
     got = [tuple(r) for r in getattr(results, name)(spark, scratch).collect()]
     assert sorted(got, key=str) == sorted(EXPECTED[name], key=str)
+
+
+def test_totals_count_each_id_once_from_one_shuffle(spark):
+    rows = [("a", "x", "i"), ("a", "y", "i"), (None, "x", "j"), ("a", "x", None), ("a", "x", None)]
+    totals = feed_totals(spark.createDataFrame(rows, "source string, category string, id string"), ["source", "category"])
+    assert sorted((tuple(r) for r in totals.collect()), key=str) == sorted(
+        [
+            ("all", None, None, 5, 2), ("source", "a", None, 4, 1), ("source", None, None, 1, 1),
+            ("category", None, "x", 4, 2), ("category", None, "y", 1, 1), ("source,category", "a", "x", 3, 1),
+            ("source,category", "a", "y", 1, 1), ("source,category", None, "x", 1, 1),
+        ],
+        key=str,
+    )
+    # Rows are dealt by id before they are repeated for each combination, and then only totals are shuffled.
+    copies = totals._jdf.queryExecution().executedPlan().toString().partition("Generate")
+    assert "Exchange" in copies[2] and "__id" not in "".join(line for line in copies[0].splitlines() if "Exchange" in line)

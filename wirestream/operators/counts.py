@@ -9,6 +9,7 @@ group everywhere; values are compared exactly (case, spaces, accents).
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ from pyspark.sql import functions as F
 from wirestream.functions.text import is_breaking
 from wirestream.functions.time import tumbling_window, utc_date
 
+# Rows that a task counts in all combinations, which takes some 200 bytes for each row and combination.
+ROWS_PER_TASK = 100_000
+# Parts into which rows without an id are split.
+SHARES_WITHOUT_ID = 1_000
+
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
     """Rows per distinct key tuple, nulls forming their own groups."""
@@ -94,17 +100,25 @@ def share_within_window(window_counts_df: DataFrame, key: str = "category") -> D
 
 
 def feed_totals(events: DataFrame, by: Sequence[str] = ("event_date", "source", "category"), id_col: str = "id") -> DataFrame:
-    """``grouped_by, <by>..., n_rows, n_ids`` for every combination of the ``by`` columns, from one scan.
+    """``grouped_by, <by>..., n_rows, n_ids`` for every combination of the ``by`` columns.
 
     ``grouped_by`` names the columns of the combination (``all`` for none), so a
     null in one of them is a missing value, not a column left out. ``n_ids``
     counts different ids.
+
+    Rows are dealt to tasks by id once, before each is counted in all its
+    combinations. So a task sees every row of its ids, and what it must remember
+    stays the same however many rows there are.
     """
-    used = [F.when(F.grouping(c) == 0, F.lit(c)) for c in by]
-    name = F.concat_ws(",", *used)
-    totals = events.cube(*by).agg(
-        F.when(name == "", "all").otherwise(name).alias("grouped_by"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(id_col).alias("n_ids"),
-    )
-    return totals.select("grouped_by", *by, "n_rows", "n_ids")
+    subsets = [chosen for n in range(len(by) + 1) for chosen in combinations(by, n)]
+    empty = {c: F.lit(None).cast(events.schema[c].dataType) for c in by}
+    places = [
+        F.struct(F.lit(",".join(chosen) or "all").alias("grouped_by"), *[(F.col(c) if c in chosen else empty[c]).alias(c) for c in by])
+        for chosen in subsets
+    ]
+    # Rows without an id need not meet, so they are spread out.
+    share = F.when(F.col(id_col).isNull(), F.monotonically_increasing_id() % SHARES_WITHOUT_ID)
+    dealt = events.select(*by, F.col(id_col).alias("__id"), share.alias("__share")).repartition(events.count() // ROWS_PER_TASK + 1, "__id", "__share")
+    placed = dealt.select("__id", "__share", F.inline(F.array(*places)))
+    of_id = placed.groupBy("grouped_by", *by, "__id", "__share").agg(F.count(F.lit(1)).alias("n"))
+    return of_id.groupBy("grouped_by", *by).agg(F.sum("n").alias("n_rows"), F.count("__id").alias("n_ids"))
