@@ -8,6 +8,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.test_keyed_jobs import START, drained, minutes  # the fixture runs a job in batches and over stops
 from wirestream.operators.bursts import best_runs, keyword_bursts
@@ -135,3 +136,10 @@ def test_a_burst_may_span_hours_that_the_feed_left_out(spark):
     share = 25 / 266
     assert math.isclose(burst.strength, 24 * math.log(2) + 80 * math.log((1 - 2 * share) / (1 - share)))
     assert keyword_bursts(hourly.limit(0)).count() == 0
+
+
+def test_words_are_searched_for_bursts_by_many_tasks(spark):
+    rows = [(START + dt.timedelta(hours=h), f"word{w}", 40 if h == w % 9 else 1) for h in range(9) for w in range(64)]
+    bursts = keyword_bursts(spark.createDataFrame(rows, "window_start timestamp, word string, freq long"))
+    assert sorted((r.word, minutes(r.burst_start), minutes(r.burst_end), r.freq) for r in bursts.collect()) == sorted((f"word{w}", w % 9 * 60, w % 9 * 60, 40) for w in range(64))
+    assert bursts.select(F.spark_partition_id()).distinct().count() > 8

@@ -3,15 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from itertools import groupby, islice
+from operator import itemgetter
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Totals closer than this are equal; their difference is rounding.
 TOLERANCE = 1e-9
 
+BURST_TYPES = (pa.string(), pa.int64(), pa.int64(), pa.int64(), pa.float64())
+# Bursts that a task returns together.
+ROWS_AT_ONCE = 10_000
+
 
 def best_runs(hours: Iterable[tuple[int, int, int, int]], cost: float, other: float) -> list[tuple[int, int, int, float]]:
     """The runs of hours with the greatest gains less ``cost`` a run; of equals, those with fewest hours.
@@ -48,6 +54,23 @@ def best_runs(hours: Iterable[tuple[int, int, int, int]], cost: float, other: fl
     return runs[::-1]
 
 
+def _bursts_of_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bursts of each word, whose hours come one after another and in order."""
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+
+    def found() -> Iterator[tuple]:
+        for word, own in groupby(rows, key=itemgetter(0)):
+            _, starts, hours, freqs, everything, so_far, word_totals, totals, n_hours = zip(*own, strict=True)
+            share = word_totals[0] / totals[0]
+            at = dict(zip(hours, starts, strict=True))
+            runs = best_runs(zip(hours, freqs, everything, so_far, strict=True), math.log(n_hours[0]), math.log((1 - 2 * share) / (1 - share)))
+            yield from ((word, at[first], at[last], freq, strength) for first, last, freq, strength in runs)
+
+    bursts = found()
+    while some := list(islice(bursts, ROWS_AT_ONCE)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some, strict=True), BURST_TYPES, strict=True)], ["word", "first", "last", "freq", "strength"])
+
+
 def keyword_bursts(hourly: DataFrame) -> DataFrame:
     """``word, burst_start, burst_end, freq, strength`` from ``window_start, word, freq`` per hour and keyword.
 
@@ -69,17 +92,9 @@ def keyword_bursts(hourly: DataFrame) -> DataFrame:
     # No other word can gain more than a burst costs.
     able = own.join(hours, "window_start").where((F.col("word_total") * math.log(2) > F.log("n_hours")) & (F.col("word_total") * 2 < F.col("total")))
 
-    def find(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("hour")
-        share = rows["word_total"].iloc[0] / rows["total"].iloc[0]
-        columns = (rows[c].tolist() for c in ("hour", "freq", "everything", "so_far"))
-        runs = best_runs(zip(*columns, strict=True), math.log(rows["n_hours"].iloc[0]), math.log((1 - 2 * share) / (1 - share)))
-        found = pd.DataFrame(runs, columns=["first", "last", "freq", "strength"])
-        found.insert(0, "word", rows["word"].iloc[0])
-        at = dict(zip(rows["hour"], rows["start"], strict=True))
-        return found.assign(first=found["first"].map(at), last=found["last"].map(at))
-
-    bursts = able.withColumn("start", F.unix_micros("window_start")).drop("window_start").groupBy("word").applyInPandas(
-        find, "word string, first long, last long, freq long, strength double"
-    )
+    columns = ["word", F.unix_micros("window_start").alias("start"), "hour", "freq", "everything", "so_far", "word_total", "total", "n_hours"]
+    # Few bytes stand for much work here, so Spark would leave it all to one or two tasks if it chose their number.
+    tasks = 4 * hourly.sparkSession.sparkContext.defaultParallelism
+    dealt = able.select(*columns).repartition(tasks, "word").sortWithinPartitions("word", "hour")
+    bursts = dealt.mapInArrow(_bursts_of_words, "word string, first long, last long, freq long, strength double")
     return bursts.select("word", F.timestamp_micros("first").alias("burst_start"), F.timestamp_micros("last").alias("burst_end"), "freq", "strength")
