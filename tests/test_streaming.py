@@ -13,7 +13,7 @@ from wirestream.plans.jobs import report_from_snapshots
 from wirestream.sinks.live import LiveTable
 from wirestream.streaming.app import FeedApp
 from wirestream.streaming.jobs import cadence_report, console_view, merged_keyword_table, processing_time_rows, run_over_failure, watermark_audit
-from wirestream.streaming.queries import QueryFailure
+from wirestream.streaming.queries import QueryFailure, print_rows
 from wirestream.streaming.upsert import MergedCounts
 
 DAY = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
@@ -228,6 +228,18 @@ def test_console_shows_the_ranking_and_breaking_rows(spark, scratch, capfd):
     assert "Wire | b | BREAKING: item 1 0" in shown and "plain item" not in shown
 
 
+def test_many_small_partitions_are_printed_by_few_jobs(spark, capfd):
+    rows = spark.range(100, numPartitions=100).select("id", F.when(F.col("id") > 0, "a").alias("text")).persist()
+    spark.sparkContext.setJobGroup("printing", "printing")
+    try:
+        print_rows(rows)
+        assert capfd.readouterr().out.splitlines() == ["0 | ", *(f"{i} | a" for i in range(1, 100))]
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("printing")) < 10
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        rows.unpersist()
+
+
 def test_missing_timestamps_take_the_time_of_their_batch(spark, scratch):
     write_feed(f"{scratch}/feed", SCRIPT[:1])
     with open(f"{scratch}/feed/batch_0000.json", "a", encoding="utf-8") as f:
