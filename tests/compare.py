@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 from collections import Counter
 from decimal import Decimal
 
@@ -10,14 +11,15 @@ import duckdb
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-TABLES = ("feed_records", "feed_lines", "stopwords")
+TABLES = ("feed_records", "feed_lines", "stopwords", "documents")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
     for t in TABLES:
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+        if os.path.exists(f"{folder}/{t}.parquet"):
+            con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
     return con
 
 
