@@ -102,6 +102,11 @@ def test_followups_of_other_outlets_within_half_an_hour(drained):
     assert [g for g in got if g[1] is None] == [(10, None, 2, 2, 30)]
 
 
+def test_a_breaking_row_is_reported_as_soon_as_its_time_is_over(drained):
+    files = {0: [{"source": "a", "headline": "Urgent: port closed"}], 30 + 1.5 / 60_000: [{"source": "b", "headline": "a millisecond later"}]}
+    assert [r.n_followups for r in drained(with_stopwords(breaking_followups, "the"), files)] == [0]
+
+
 def every_choice(n: int):
     """All sets of separate runs of ``n`` hours, as lists of ``(first, last)``."""
     for chosen in itertools.product([0, 1], repeat=n):
