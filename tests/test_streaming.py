@@ -187,6 +187,20 @@ def test_a_failed_query_stops_all_and_loses_nothing(spark, scratch, stopwords):
         assert sorted(getattr(resumed, result)().collect()) == sorted(getattr(once, result)().collect())
 
 
+def test_windows_completed_before_a_stop_are_emitted_once(spark, scratch, stopwords):
+    app = lambda n: FeedApp(spark, f"{scratch}/feed", stopwords, f"{scratch}/o{n}", f"{scratch}/c{n}")
+    write_feed(f"{scratch}/feed", SCRIPT)
+    once, stopped = app(1), app(2)
+    once.run_available(["by_window"])
+    stopped.run_available(["by_window"], more_to_come=True)  # a stop before the last windows are closed
+    for more in ([], [[("a", "06:30")], [("a", "12:00")]]):
+        write_feed(f"{scratch}/feed", more, start=len(SCRIPT))
+        once.run_available(["by_window"])
+        resumed = app(2)
+        resumed.run_available(["by_window"])
+        assert sorted(resumed.window_counts().collect()) == sorted(once.window_counts().collect())
+
+
 def test_the_failures_own_message_reaches_the_caller(spark, scratch, stopwords):
     write_feed(f"{scratch}/feed", SCRIPT[:1])
 
